@@ -173,3 +173,32 @@ SELECT item, other, cnt, rank FROM (
         UNION ALL SELECT item_b, item_a, cnt FROM ({ENTRY_PAIR_COUNTS_SQL}))
 ) WHERE rank <= 10
 """
+BASKETS_FROM_ENTRIES_SQL = r"""
+WITH e AS (
+  SELECT entry_id, any_value(order_id) AS order_id, any_value(item) AS item
+  FROM order_entries WHERE order_id IS NOT NULL AND item IS NOT NULL GROUP BY entry_id
+)
+SELECT order_id, list(item ORDER BY item) AS items, CAST(count(*) AS BIGINT) AS n_items FROM e GROUP BY order_id
+"""
+EXPORT_ORDER_LOG_SQL = f"""
+SELECT order_id, CAST(order_id AS VARCHAR) || CASE WHEN n_items > 0 THEN '|' || array_to_string(items, '|') ELSE '' END AS value
+FROM ({BASKETS_FROM_ENTRIES_SQL}) WHERE NOT list_bool_or([regexp_matches(x, '[|\\n\\r]') FOR x IN items])
+"""
+EXPORT_PAIR_COUNTS_SQL = f"""
+SELECT item_a || ' ' || item_b || chr(9) || CAST(cnt AS VARCHAR) AS value FROM ({ENTRY_PAIR_COUNTS_SQL})
+WHERE item_a <> '' AND item_b <> '' AND NOT regexp_matches(item_a || item_b, '[ \\t\\r\\n\\f\\v]')
+"""
+APPEND_ORDER_LOG_SQL = r"""
+WITH e AS (
+  SELECT entry_id, any_value(order_id) AS order_id, any_value(item) AS item, any_value(strftime(loaded_at, '%Y-%m')) AS month
+  FROM order_entries WHERE order_id IS NOT NULL AND item IS NOT NULL GROUP BY entry_id
+), b AS (
+  SELECT month, order_id, list(item ORDER BY item) AS items FROM e GROUP BY month, order_id
+), w AS (
+  SELECT CAST(order_id AS VARCHAR) AS basket_id, items FROM b
+  WHERE NOT list_bool_or([regexp_matches(x, '[|\n\r]') FOR x IN items])
+)
+SELECT basket_id,
+       CASE WHEN list_bool_and([x = '' FOR x IN items]) THEN []::VARCHAR[] ELSE items END AS items
+FROM w
+"""

@@ -14,10 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, shared by all executors."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, shared by all executors.
+
+    A cluster names it in ``spark.checkpoint.dir``. Only a local-mode session
+    without one gets a fresh scratch folder, since there every task shares
+    the machine's file system."""
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
