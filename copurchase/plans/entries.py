@@ -27,8 +27,10 @@ from copurchase.sources.entries import (
     delivered_entries,
     entry_bags,
     item_multiplicities,
+    lines_of_baskets_holding,
     repeated_item_baskets,
 )
+from copurchase.sources.storage import shared_folder
 from copurchase.sources.tables import table
 
 DEFAULT_ITEM = "item42"
@@ -39,6 +41,14 @@ def _bags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entry_bags(table(spark, tables_dir, "order_entries"))
 
 
+def _bags_holding(spark: SparkSession, tables_dir: str, item: str) -> DataFrame:
+    """Bags of only the orders holding ``item``; the restriction runs on raw
+    rows before the dedupe, which is safe because copies share their order."""
+    shared_folder(spark)
+    raw = lines_of_baskets_holding(table(spark, tables_dir, "order_entries"), "order_id", item)
+    return entry_bags(raw)
+
+
 def baskets_from_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One basket per order: ``order_id, items, n_items``."""
     return _baskets_from_entries(table(spark, tables_dir, "order_entries"))
@@ -95,7 +105,7 @@ def distinct_basket_pair_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_related(spark: SparkSession, tables_dir: str, item: str = DEFAULT_ITEM, k: int = TOP_K) -> DataFrame:
     """The ``k`` pairs holding ``item`` with the highest Pairs count."""
-    return _top_related(pairs_holding(_bags(spark, tables_dir), item, (PAIRS,)), item, k)
+    return _top_related(pairs_holding(_bags_holding(spark, tables_dir, item), item, (PAIRS,)), item, k)
 
 
 def top_related_batch(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -105,7 +115,7 @@ def top_related_batch(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> D
 
 def related_report(spark: SparkSession, tables_dir: str, item: str = DEFAULT_ITEM, k: int = TOP_K) -> DataFrame:
     """One item's top ``k`` under both counting rules."""
-    both = pairs_holding(_bags(spark, tables_dir), item, (PAIRS, STRIPES))
+    both = pairs_holding(_bags_holding(spark, tables_dir, item), item, (PAIRS, STRIPES))
     return _related_report(
         {
             "pairs": both.select("item_a", "item_b", F.col("pairs_cnt").alias("cnt")),
@@ -116,7 +126,7 @@ def related_report(spark: SparkSession, tables_dir: str, item: str = DEFAULT_ITE
     )
 
 
-# Reference SQL (DuckDB) over the same tables, written as a relational
+# Check SQL (DuckDB) over the same tables, written as a relational
 # self-join on the order so that it shares no logic with the array expansion.
 ENTRY_MULTIPLICITIES_SQL = """
 WITH e AS (

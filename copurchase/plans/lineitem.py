@@ -9,13 +9,27 @@ from pyspark.sql import functions as F
 from copurchase.functions.items import item_from_key
 from copurchase.operators.cooccurrence import PAIRS, STRIPES, pair_counts, pairs_holding
 from copurchase.operators.recommend import related_report, top_related, top_related_batch
-from copurchase.sources.entries import item_multiplicities, lineitem_bags, lineitem_lines, repeated_item_baskets
+from copurchase.sources.entries import (
+    bags_from_multiplicities,
+    item_multiplicities,
+    lineitem_bags,
+    lineitem_lines,
+    lines_of_baskets_holding,
+    repeated_item_baskets,
+)
+from copurchase.sources.storage import shared_folder
 from copurchase.sources.tables import table
 
 FLAGSHIP_ITEM = "item42"
 TOP_K = 10
 
 
+def _bags_holding(spark: SparkSession, tables_dir: str, item: str) -> DataFrame:
+    shared_folder(spark)
+    lines = lines_of_baskets_holding(lineitem_lines(table(spark, tables_dir, "lineitem")), "basket_id", item)
+    return bags_from_multiplicities(item_multiplicities(lines, "basket_id"), "basket_id")
+
+
 def lineitem_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both counting rules over all lineitem baskets, in one pass:
     ``item_a, item_b, pairs_cnt, stripes_cnt``."""
@@ -26,8 +40,7 @@ def lineitem_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lineitem_top_related(spark: SparkSession, tables_dir: str, item: str = FLAGSHIP_ITEM, k: int = TOP_K) -> DataFrame:
     """The ``k`` pairs holding ``item`` with the highest Pairs count. Only
     baskets holding the item are expanded, and only their pairs with it."""
-    bags = lineitem_bags(table(spark, tables_dir, "lineitem"))
-    return top_related(pairs_holding(bags, item, (PAIRS,)), item, k)
+    return top_related(pairs_holding(_bags_holding(spark, tables_dir, item), item, (PAIRS,)), item, k)
 
 
 def lineitem_top_related_batch(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -45,8 +58,7 @@ def lineitem_duplicate_baskets(spark: SparkSession, tables_dir: str) -> DataFram
 
 def lineitem_related_report(spark: SparkSession, tables_dir: str, item: str = FLAGSHIP_ITEM, k: int = TOP_K) -> DataFrame:
     """One item's top ``k`` under both counting rules, side by side."""
-    bags = lineitem_bags(table(spark, tables_dir, "lineitem"))
-    both = pairs_holding(bags, item, (PAIRS, STRIPES))
+    both = pairs_holding(_bags_holding(spark, tables_dir, item), item, (PAIRS, STRIPES))
     return related_report(
         {
             "pairs": both.select("item_a", "item_b", F.col("pairs_cnt").alias("cnt")),
@@ -57,7 +69,7 @@ def lineitem_related_report(spark: SparkSession, tables_dir: str, item: str = FL
     )
 
 
-# Reference SQL (DuckDB): a relational self-join on the order key.
+# Check SQL (DuckDB): a relational self-join on the order key.
 LINEITEM_MULTIPLICITIES_SQL = """
 SELECT l_orderkey AS basket_id, 'item' || CAST(l_partkey AS VARCHAR) AS item, count(*) AS m
 FROM lineitem WHERE l_partkey IS NOT NULL GROUP BY 1, 2

@@ -33,7 +33,7 @@ def uploaded_log_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_counts(log_bags(lines, "line_no"), (PAIRS, STRIPES))
 
 
-# Reference SQL (DuckDB): the replay as a recursive walk over each target's
+# Check SQL (DuckDB): the replay as a recursive walk over each target's
 # commands, carrying the file's existence and its text from step to step.
 REPLAY_SQL = r"""
 WITH RECURSIVE c AS (

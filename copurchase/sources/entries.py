@@ -83,3 +83,27 @@ def repeated_item_baskets(mult: DataFrame, basket_col: str) -> DataFrame:
         .agg(F.sum("m").cast("bigint").alias("n_items"), F.count("*").cast("bigint").alias("n_distinct"))
         .where(F.col("n_items") > F.col("n_distinct"))
     )
+
+
+# Largest number of basket ids broadcast when restricting lines to the
+# baskets that hold one item; beyond it the restriction is a shuffle join.
+MAX_BROADCAST_BASKETS = 5_000_000
+
+
+def lines_of_baskets_holding(lines: DataFrame, basket_col: str, item: str, item_col: str = "item") -> DataFrame:
+    """The rows of ``lines`` whose basket holds ``item`` somewhere.
+
+    Only those baskets are assembled afterwards, which turns a one-item
+    lookup from a pass over every basket into a pass over the baskets that
+    matter. The basket ids are checkpointed and counted; they are broadcast
+    to the scan when at most :data:`MAX_BROADCAST_BASKETS`, else joined with
+    a shuffle (the hot item can sit in most baskets)."""
+    holding = (
+        lines.where((F.col(item_col) == F.lit(item)) & F.col(basket_col).isNotNull())
+        .select(basket_col)
+        .distinct()
+        .checkpoint()
+    )
+    if holding.count() <= MAX_BROADCAST_BASKETS:
+        holding = F.broadcast(holding)
+    return lines.join(holding, basket_col, "left_semi")

@@ -27,7 +27,7 @@ def test_fusing_rejections_and_recreation(spark):
         (2, 1, "/a", "put", "1|x|y\n2|x"),
         (3, 2, "/a", "append", "|z\n"),
         (4, 3, "/a", "put", "ignored\n"),
-        (5, 4, "/b", "put", "﻿9|p|q\r\n"),
+        (5, 4, "/b", "put", "\ufeff9|p|q\r\n"),
         (6, 5, "/b", "delete", None),
         (7, 6, "/b", "delete", None),
         (8, 7, "/b", "append", "nope\n"),
