@@ -3,6 +3,7 @@ text result format, and appending monthly batches to an order log."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,11 +99,14 @@ def append_order_log_to(spark: SparkSession, entries: DataFrame, folder: str) ->
     """Append each load month of ``entries`` to ``folder``, in month order,
     and return the folder read back. Each batch is one append job; earlier
     part files are never rewritten. The month list is the only thing
-    collected to the driver (one row per month)."""
-    lines = monthly_batches(entries)
+    collected to the driver (one row per month). The deduplicated lines are
+    persisted while the months are written, so the table is deduplicated
+    once, not once per month."""
+    lines = monthly_batches(entries).persist(StorageLevel.MEMORY_AND_DISK)
     months = [r["month"] for r in lines.select("month").distinct().orderBy("month").collect()]
     for month in months:
         append_batch(spark, lines.where(F.col("month") == month), folder)
+    lines.unpersist()
     return read_order_log_baskets(spark, folder)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators.cooccurrence import PAIRS, STRIPES, pair_counts
-from copurchase.sources.order_log import log_bags
+from copurchase.sources.order_log import log_bags, spread
 from copurchase.sources.tables import table
 from copurchase.sources.uploads import final_lines, rejected_commands, replay_commands
 
@@ -30,7 +30,7 @@ def uploaded_log_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both counting rules over the log files as they stand after the
     replay; every line is one basket."""
     lines = final_lines(_commands(spark, tables_dir))
-    return pair_counts(log_bags(lines, "line_no"), (PAIRS, STRIPES))
+    return pair_counts(log_bags(spread(lines), "line_no"), (PAIRS, STRIPES))
 
 
 # Check SQL (DuckDB): the replay as a recursive walk over each target's

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from copurchase.operators.cooccurrence import PAIRS, expand_pairs, pair_counts, pairs_holding
 from copurchase.sources import storage
 from copurchase.sources.entries import bags_from_multiplicities, item_multiplicities
-from copurchase.sources.order_log import log_bags
+from copurchase.sources.order_log import log_bags, spread
 from copurchase.streaming.state import CountStore
 
 DAY_MICROS = 86_400_000_000
@@ -53,7 +53,7 @@ class ResumableLogCounts:
         new_files = fresh.select("file").distinct()
         if new_files.isEmpty():
             return False
-        delta = pair_counts(log_bags(fresh, "line_no"), (self.rule,))
+        delta = pair_counts(log_bags(spread(fresh), "line_no"), (self.rule,))
         marks = counted.unionByName(new_files).select(F.col("file").alias("mark"))
         self.store.upsert((base or 0) + 1, delta, marks, base)
         return True
@@ -80,7 +80,7 @@ def start_log_count_stream(
         done, base = _already_done(store, batch_id)
         if done:
             return
-        delta = pair_counts(log_bags(batch, "line_no"), (rule,))
+        delta = pair_counts(log_bags(spread(batch), "line_no"), (rule,))
         marks = spark.range(1).select(F.lit(str(batch_id)).alias("mark"))
         store.upsert(batch_id + 1, delta, marks, base)
 
