@@ -126,6 +126,37 @@ def related_report(spark: SparkSession, tables_dir: str, item: str = DEFAULT_ITE
     )
 
 
+# Largest answer table broadcast to the request log; beyond it the answers
+# are joined with a shuffle.
+MAX_BROADCAST_ANSWERS = 2_000_000
+
+
+def request_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The top ``k`` pairs for the item each valid advisor prompt names:
+    ``request_id, rank, item_a, item_b, cnt``.
+
+    Prompts are reduced to distinct valid texts, each text is answered once
+    from the Pairs counts (both sides of every pair, semi-joined to the
+    texts), and the answers are joined back to the prompts. The answer table
+    holds at most ``k`` rows per distinct text; it is broadcast to the prompt
+    log when its size allows, so the most requested item does not gather its
+    prompts in one task."""
+    from copurchase.operators.recommend import rank_top
+    from copurchase.plans.result_files import validate_request_rows
+
+    shared_folder(spark)
+    requests = validate_request_rows(table(spark, tables_dir, "item_requests")).where("is_valid")
+    texts = requests.select("item").distinct()
+    counts = pair_counts(_bags(spark, tables_dir), (PAIRS,))
+    sides = counts.select(
+        "item_a", "item_b", "cnt", F.explode(F.array_distinct(F.array("item_a", "item_b"))).alias("item")
+    ).join(texts, "item", "left_semi")
+    answers = rank_top(sides, k, [F.desc("cnt"), "item_a", "item_b"], partition=["item"]).checkpoint()
+    if answers.count() <= MAX_BROADCAST_ANSWERS:
+        answers = F.broadcast(answers)
+    return requests.select("request_id", "item").join(answers, "item").select("request_id", "rank", "item_a", "item_b", "cnt")
+
+
 # Check SQL (DuckDB) over the same tables, written as a relational
 # self-join on the order so that it shares no logic with the array expansion.
 ENTRY_MULTIPLICITIES_SQL = """
@@ -212,3 +243,17 @@ SELECT basket_id,
        CASE WHEN list_bool_and([x = '' FOR x IN items]) THEN []::VARCHAR[] ELSE items END AS items
 FROM w
 """
+REQUEST_RECOMMENDATIONS_SQL = f"""
+WITH req AS (
+  SELECT request_id, item FROM item_requests
+  WHERE coalesce(regexp_full_match(item, 'item[0-9]+') AND length(ltrim(substr(item, 5), '0')) <= 3, false)
+), c AS ({ENTRY_PAIR_COUNTS_SQL}),
+hits AS (SELECT q.item, c.item_a, c.item_b, c.cnt FROM (SELECT DISTINCT item FROM req) q JOIN c ON q.item = c.item_a OR q.item = c.item_b),
+top AS (
+  SELECT * FROM (
+    SELECT item, CAST(row_number() OVER (PARTITION BY item ORDER BY cnt DESC, item_a, item_b) AS BIGINT) AS rank,
+           item_a, item_b, cnt FROM hits
+  ) WHERE rank <= 10
+)
+SELECT r.request_id, t.rank, t.item_a, t.item_b, t.cnt FROM req r JOIN top t ON r.item = t.item
+"""
