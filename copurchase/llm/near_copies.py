@@ -112,19 +112,29 @@ def shared_at_start(texts: DataFrame, fragments: int, percent: int) -> DataFrame
     shingle costs a row for each pack, not for each document."""
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _ in text_parts(batches, most=PACK_BYTES):
-            own = {set_id(s): s[: start_length(len(s), percent)] for s in shingle_sets(*text_bytes(part)) if len(s)}
-            if not own:
-                continue
-            sets = np.repeat(np.array(list(own), np.int64), [len(s) for s in own.values()])
-            shingles = np.concatenate(list(own.values()))
-            order = np.argsort(shingles)
-            sets, shingles = sets[order], shingles[order]
-            again = np.concatenate([[False], shingles[1:] == shingles[:-1]])
-            common = again | np.concatenate([again[1:], [False]])
-            known, counts = np.unique(sets[common], return_counts=True)
-            rows = [(-1, known.tobytes(), counts.astype(np.uint64).tobytes()), *packed(sets[~again], shingles[~again], fragments)]
-            yield records(["fragment", "sets", "shingles"], [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))])
+        own: dict[int, np.ndarray] = {}
+        held = 0
+        for part, size in text_parts(batches):
+            for s in shingle_sets(*text_bytes(part)):
+                if len(s):
+                    own[set_id(s)] = s[: start_length(len(s), percent)].copy()
+            held += int(size.sum())
+            if held >= PACK_BYTES:
+                yield pack(own)
+                own, held = {}, 0
+        if own:
+            yield pack(own)
+
+    def pack(own: dict[int, np.ndarray]) -> pa.RecordBatch:
+        sets = np.repeat(np.array(list(own), np.int64), [len(s) for s in own.values()])
+        shingles = np.concatenate([*own.values(), np.zeros(0, np.uint64)])
+        order = np.argsort(shingles)
+        sets, shingles = sets[order], shingles[order]
+        again = np.concatenate([[False], shingles[1:] == shingles[:-1]])[: len(sets)]
+        common = again | np.concatenate([again[1:], [False]])[: len(sets)]
+        known, counts = np.unique(sets[common], return_counts=True)
+        rows = [(-1, known.tobytes(), counts.astype(np.uint64).tobytes()), *packed(sets[~again], shingles[~again], fragments)]
+        return records(["fragment", "sets", "shingles"], [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))])
 
     def shared(rows: pa.Table) -> pa.Table:
         if rows.column("fragment")[0].as_py() < 0:
