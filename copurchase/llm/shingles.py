@@ -29,12 +29,20 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span values[start:end], the same wherever the span stands."""
-    before = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=before[1:])
-    back = powers(_INVERSE, len(values) + 1)
-    return mixed((before[ends] - before[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+class Spans:
+    """Hashes of spans values[start:end], the same wherever a span stands."""
+
+    def __init__(self, values: np.ndarray):
+        self.before = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(_BASE, len(values)), out=self.before[1:])
+        self.back = powers(_INVERSE, len(values) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.before[ends] - self.before[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
+def byte_spans(text: np.ndarray) -> Spans:
+    return Spans(_BYTE[text])
 
 
 def words(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +66,7 @@ def shingle_sets(text: np.ndarray, at: np.ndarray, size: int = 5) -> list[np.nda
     first = np.searchsorted(owner, np.arange(n_texts + 1))
     if not len(starts):
         return [np.zeros(0, np.uint64)] * n_texts
-    word = span_hashes(_BYTE[_LOWER[text]], starts, ends)
+    word = byte_spans(_LOWER[text]).hashes(starts, ends)
     shingle = np.zeros(max(0, len(word) - size + 1), np.uint64)
     for place in range(size):
         shingle += word[place : place + len(shingle)] * _PLACE[place]
