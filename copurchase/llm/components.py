@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copurchase.sources.storage import shared_folder
+from copurchase.sources.storage import new_folder, shared_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,3 +36,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
+
+
+def spanning(pairs: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """Of pairs of numbers under ``n``, enough to connect what all of them connect."""
+    root, kept = list(range(n)), []
+    for a, b in pairs.tolist():
+        x, y = a, b
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        while root[y] != y:
+            root[y] = y = root[root[y]]
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            kept.append((a, b))
+    return kept
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written once to the session's shared folder and read from there."""
+    path = new_folder(df.sparkSession, "links")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.llm.batches import text_bytes, text_parts
-from copurchase.llm.components import connected_components
+from copurchase.llm.components import connected_components, spanning, stored
 from copurchase.llm.shingles import mixed, shingle_sets
-from copurchase.sources.storage import new_folder
 from copurchase.sources.tables import table
 
 #: Bytes of text whose shingles are packed together.
@@ -198,21 +197,6 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def spanning(pairs: np.ndarray, n: int) -> list[tuple[int, int]]:
-    """Of pairs of numbers under ``n``, enough to connect what all of them connect."""
-    root, kept = list(range(n)), []
-    for a, b in pairs.tolist():
-        x, y = a, b
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        while root[y] != y:
-            root[y] = y = root[root[y]]
-        if x != y:
-            root[max(x, y)] = min(x, y)
-            kept.append((a, b))
-    return kept
-
-
 def links_under_leaders(sets: DataFrame, percent: int) -> DataFrame:
     """Links a, b between sets with the same leader, as many as connect them.
     Large groups are cut into chunks, and each pair of chunks is a task's block."""
@@ -313,13 +297,6 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     return grouped.join(first, ["kind", "key"]).select("doc_id", "n_shingles", "component_id")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows, written once to the session's shared folder and read from there."""
-    path = new_folder(df.sparkSession, "near-copies")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other?"""
     return near_copies(table(spark, tables_dir, "documents"))
