@@ -8,8 +8,6 @@ corpus gives another surrogate where two would be the same."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,23 +62,27 @@ def drawn(stream: Column, n: Column) -> Column:
     return F.conv(F.substring(stream, ((n - 1) % 31) * 4 + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def respelt(value: Column, stream: Column, kept: int = 0) -> Column:
-    """Digits and letters replaced by others of the same kind, case and script;
-    everything else, and the first ``kept`` of them, stays."""
-    hexadecimal = value.rlike("^[0-9a-f]+$") | value.rlike("^[0-9A-F]+$")
-
-    def letter(i: Column) -> Column:
-        c = F.substring(value, i, F.lit(1))
-        rank = F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
-        number = drawn(stream, rank)
-
-        def one_of(letters: str) -> Column:
-            return F.substring(F.lit(letters), number % len(letters) + 1, F.lit(1))
+def respelt() -> Column:
+    """``value`` with digits and letters replaced by others of the same kind, case
+    and script. Everything else stays, and so do a first digit or country code and
+    the end of a domain. An address's domain has a digest of its own, so that
+    colleagues keep a common one."""
+    at, end = F.instr("value", "@"), F.length("value") - F.length(F.substring_index("value", ".", -1))
 
-        low = F.when(hexadecimal, one_of("abcdef")).when(c.rlike(r"\p{IsCyrillic}"), one_of("абвгдежзиклмнопрстуфхцчшэюя")).when(c.rlike(r"\p{IsGreek}"), one_of("αβγδεζηθικλμνξοπρστυφχψω")).otherwise(one_of("abcdefghijklmnopqrstuvwxyz"))
-        return F.when(~c.rlike(r"[\p{L}\p{N}]") | (rank <= kept), c).when(c.rlike(r"\p{N}"), (number % 10).cast("string")).when(c.rlike(r"\p{Lu}"), F.upper(low)).otherwise(low)
+    def character(i: Column) -> Column:
+        c = F.substring("value", i, F.lit(1))
+        rank = F.length(F.regexp_replace(F.substring("value", F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+        number = F.when((at > 0) & (i > at), drawn(F.col("domain"), i - at)).otherwise(drawn(F.col("stream"), rank))
+        letter = F.substring("letters", number % F.length("letters") + 1, F.lit(1))
+        stays = ((at > 0) & (i > end)) | (F.col("kind").isin("card", "phone") & (rank == 1))
+        return (
+            F.when(stays | ~c.rlike(r"[\p{L}\p{N}]"), c)
+            .when(c.rlike(r"\p{N}"), (number % 10).cast("string"))
+            .when(c.rlike(r"\p{Lu}"), F.upper(letter))
+            .otherwise(letter)
+        )
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), letter), "")
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length("value")), character), "")
 
 
 def name_word(stream: Column, cyrillic: Column, ending: Column) -> Column:
@@ -111,50 +113,53 @@ def with_check_digit(card: Column, value: Column) -> Column:
     return F.concat(F.substring(card, F.lit(1), F.length(card) - 1), fixed)
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity; another one for each attempt."""
-    kind = entity_type(value)
-    again = attempt.cast("string")
-    stream = digest(key, kind, plain(value, kind), again)
-    domain = F.substring_index(value, "@", -1)
-    host, end = F.regexp_replace(domain, r"\.[^.]*$", ""), F.regexp_extract(domain, r"\.[^.]*$", 0)
-    email = F.concat(respelt(F.substring_index(value, "@", 1), stream), F.lit("@"), respelt(host, digest(key, F.lower(domain))), end)
-    octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (drawn(stream, i) % 254 + 1).cast("string"))
+def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """Add to value, kind, plain and attempt the entity's replacement, another one
+    for each attempt."""
+    value, again = F.col("value"), F.col("attempt").cast("string")
+    letters = (
+        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "abcdef")
+        .when(value.rlike(r"\p{IsCyrillic}"), "абвгдежзиклмнопрстуфхцчшэюя")
+        .when(value.rlike(r"\p{IsGreek}"), "αβγδεζηθικλμνξοπρστυφχψω")
+        .otherwise("abcdefghijklmnopqrstuvwxyz")
+    )
+    words = F.split("value", " ")
+    drawn_from = entities.withColumns(
+        {
+            "stream": digest(key, F.col("kind"), F.col("plain"), again),
+            "domain": digest(key, F.lower(F.substring_index("value", "@", -1))),
+            "family": digest(key, F.lit("family"), F.lower(F.element_at(words, -1)), again),
+            "given": digest(key, F.lit("given"), F.lower(F.get(words, F.lit(1))), again),
+            "letters": letters,
+        }
+    )
+    octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (drawn(F.col("stream"), i) % 254 + 1).cast("string"))
     cyrillic, female = value.rlike(r"\p{IsCyrillic}"), value.rlike(rf"^(?:{FEMALE})\b")
-    words = F.split(value, " ")
-    last = F.element_at(words, -1)
-    family = name_word(digest(key, F.lit("family"), F.lower(last), again), cyrillic, F.lit(""))
     ending = F.when(female, F.when(cyrillic, "на").otherwise("na")).otherwise(F.when(cyrillic, "н").otherwise("n"))
-    given = name_word(digest(key, F.lit("given"), F.lower(F.element_at(words, 2)), again), cyrillic, ending)
-    name = F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), family)
-    return (
-        F.when(kind == "email", email)
-        .when(kind == "ip", F.array_join(octets, "."))
-        .when(kind == "card", with_check_digit(respelt(value, stream, kept=1), value))
-        .when(kind == "phone", respelt(value, stream, kept=1))
-        .when(kind == "name", name)
-        .otherwise(respelt(value, stream))
-    )
-
-
-def later_attempts(entities: DataFrame, key: str) -> DataFrame:
-    """Entities whose first surrogate is taken by another entity, or is itself an
-    entity of the corpus, with the first attempt that is free: value, attempt.
-
-    Spellings of one entity share a plain form and count as one."""
-    kind = entity_type(F.col("value"))
-    known = entities.select("value", kind.alias("kind"), plain(F.col("value"), kind).alias("plain")).withColumn("attempt", F.lit(0)).checkpoint()
-    originals = known.select("kind", F.col("plain").alias("result")).distinct()
+    given = F.when(F.size(words) > 2, name_word(F.col("given"), cyrillic, ending))
+    name = F.concat_ws(" ", words[0], given, name_word(F.col("family"), cyrillic, F.lit("")))
+    special = F.when(F.col("kind") == "ip", F.array_join(octets, ".")).when(F.col("kind") == "name", name)
+    made = drawn_from.withColumn("surrogate", F.coalesce(special, respelt()))
+    checked = F.when(F.col("kind") == "card", with_check_digit(F.col("surrogate"), value)).otherwise(F.col("surrogate"))
+    return made.select("value", "kind", "plain", "attempt", checked.alias("surrogate"))
+
+
+def surrogate_table(values: DataFrame, key: str) -> DataFrame:
+    """One surrogate for each value, no two alike and none a value of the corpus.
+
+    Spellings of one entity share a plain form and count as one. Where entities
+    meet in a surrogate, the first keeps it and the others draw again."""
+    value, kind = F.col("value"), F.col("kind")
+    known = values.withColumn("kind", entity_type(value)).select("value", "kind", plain(value, kind).alias("plain"), F.lit(0).alias("attempt"))
+    originals = known.select("kind", F.col("plain").alias("result"), F.lit(True).alias("real")).distinct()
     while True:
-        new = surrogate(F.col("value"), key, F.col("attempt"))
-        made = known.withColumn("result", plain(new, F.col("kind"))).join(originals.withColumn("real", F.lit(True)), ["kind", "result"], "left")
-        owners = made.groupBy("kind", "result").agg(F.min("plain").alias("owner"), F.max("plain").alias("other"))
-        taken = made.join(owners.filter("owner != other"), ["kind", "result"], "left")
-        again = F.col("real").isNotNull() | (F.col("owner").isNotNull() & (F.col("plain") != F.col("owner")))
-        next_ = taken.select("value", "kind", "plain", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")).checkpoint()
-        known = next_.drop("again")
-        if next_.filter("again").isEmpty():
-            return known.filter("attempt > 0").select("value", "attempt")
+        made = with_surrogates(known, key).withColumn("result", plain(F.col("surrogate"), kind)).checkpoint()
+        owners = made.groupBy("kind", "result").agg(F.min("plain").alias("owner"))
+        judged = made.join(owners, ["kind", "result"]).join(originals, ["kind", "result"], "left")
+        again = F.col("real").isNotNull() | (F.col("plain") != F.col("owner"))
+        if judged.filter(again).isEmpty():
+            return made.select("value", "surrogate")
+        known = judged.select("value", "kind", "plain", (F.col("attempt") + again.cast("int")).alias("attempt"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -164,25 +169,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     without personal data stay as they are, null and empty ones included, and
     repeated rows are treated alike. An empty table gives an empty result. The
     same key gives the same surrogates; who lacks it can't link them back."""
-    shared_folder(docs.sparkSession)
-    hinted = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    found = docs.select(hinted.alias("values")).filter(F.size("values") > 0)
-    entities = found.select(F.explode(F.array_distinct("values")).alias("value")).distinct()
-    later = later_attempts(entities, key)
-    used, values, attempts = (reduce(lambda name, _: f"_{name}", range(50), n) if n in docs.columns else n for n in ("row_values", "found_values", "attempts"))
-    rows = docs.withColumn(values, F.coalesce(hinted, F.array().cast("array<string>")))
-    if later.isEmpty():
-        rows = rows.withColumn(attempts, F.create_map().cast("map<string,int>"))
-    else:
-        # Each text gets the attempts of its own entities only.
-        own = docs.select(F.xxhash64("text").alias("at"), F.explode(F.array_distinct(hinted)).alias("value")).join(later, "value").distinct()
-        own = own.groupBy("at").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias(attempts))
-        rows = rows.withColumn(used, F.xxhash64("text")).join(own.withColumnRenamed("at", used), used, "left").drop(used)
-    new = F.transform(values, lambda v: surrogate(v, key, F.coalesce(F.element_at(attempts, v), F.lit(0))))
-    between = F.split("text", ANY, -1)
-    text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    replaced = F.when(F.size(values) > 0, text).otherwise(F.col("text"))
-    return rows.select(*(replaced.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns), F.size(values).alias("n_replaced"))
+    spark = docs.sparkSession
+    shared_folder(spark)
+    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    # Copies of a text are one here, so a common one doesn't count many times.
+    own = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(found)).alias("value")).distinct().checkpoint()
+    table_ = surrogate_table(own.select("value").distinct(), key)
+    own = own.join(table_, "value").groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")  # keeps other columns' names apart
+    rows = docs.select(F.xxhash64("text").alias("text_hash"), row).join(own, "text_hash", "left")
+    text, known = F.col("row.text"), F.col("surrogates")
+    between = F.split(text, ANY, -1)
+    new = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: F.element_at(known, v))
+    replaced = rows.withColumn("new", F.when(known.isNotNull(), new))
+    joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    result = F.when(F.col("new").isNotNull(), joined).otherwise(text)
+    return replaced.select(
+        *(result.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced")
+    )
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
