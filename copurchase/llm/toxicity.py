@@ -93,14 +93,15 @@ def lexicon_hits(docs: DataFrame, lexicon: Lexicon, exceptions: Sequence[str] =
                     start = end - size + 1
                     if (not start or not text[start - 1].isalpha()) and size > at.get(start, (0, 0.0))[0]:
                         at[start] = (size, weight)
-                harmless = [(start, start + size) for start, (size, weight) in at.items() if not weight]
-                found = {
-                    (start, text[start : start + size]): weight
-                    for start, (size, weight) in at.items()
-                    if weight and not any(a <= start < b for a, b in harmless)
-                }
-                weights.append(sum(found.values()))
-                kinds.append(len({entry for _, entry in found}))
+                total, found, harmless_until = 0.0, set(), 0
+                for start, (size, weight) in sorted(at.items()):
+                    if not weight:
+                        harmless_until = max(harmless_until, start + size)
+                    elif start >= harmless_until:
+                        total += weight
+                        found.add(text[start : start + size])
+                weights.append(total)
+                kinds.append(len(found))
                 words.append(text.count(" ") + text.count("\n") + 1)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(weights, pa.float64()), pa.array(kinds, pa.int32()), pa.array(words, pa.int64())],
