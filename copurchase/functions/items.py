@@ -21,13 +21,15 @@ ITEM_NAME_PATTERN = r"\Aitem0*[0-9]{1,3}\z"
 
 def bag_of(items: Column) -> Column:
     """Bag of an item array with repeats: distinct items with their counts,
-    sorted. Cost is linear in (items x distinct items) per row and stays
-    inside the JVM."""
+    sorted. Only rows that hold an item more than once count repeats, at a cost
+    of (items x distinct items)."""
     distinct = F.array_sort(F.array_distinct(items))
-    return F.transform(
+    once = F.transform(distinct, lambda d: F.struct(d.alias("item"), F.lit(1).cast("bigint").alias("m")))
+    counted = F.transform(
         distinct,
         lambda d: F.struct(d.alias("item"), F.size(F.filter(items, lambda x: x == d)).cast("bigint").alias("m")),
     )
+    return F.when(F.size(distinct) == F.size(items), once).otherwise(counted)
 
 
 def bag_size(bag: Column) -> Column:

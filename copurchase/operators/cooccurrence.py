@@ -51,8 +51,10 @@ def multi_item(bags: DataFrame, min_items: int = 2, bag_col: str = "bag") -> Dat
 def _upper_triangle(bags: DataFrame, keys: Sequence[str], bag_col: str) -> DataFrame:
     """One row per basket and ordered item pair ``a < b``: keys, ``a``, ``b``
     (both bag entries)."""
-    left = bags.select(*keys, F.col(bag_col).alias("_bag")).where(F.size("_bag") >= 2)
-    left = left.select(*keys, "_bag", F.posexplode("_bag").alias("_pos", "a"))
+    left = bags.select(*keys, F.col(bag_col).alias("_bag"))
+    # The outer form keeps Spark from adding a filter on the bag, which would
+    # be pushed below its projection and build every bag again.
+    left = left.select(*keys, "_bag", F.posexplode_outer("_bag").alias("_pos", "a"))
     return left.select(*keys, "a", F.explode(F.slice("_bag", F.col("_pos") + 2, F.size("_bag"))).alias("b"))
 
 

@@ -24,11 +24,14 @@ def pairs_with(counts: DataFrame, item: str) -> DataFrame:
     return counts.where((F.col("item_a") == x) | (F.col("item_b") == x))
 
 
-def rank_top(rows: DataFrame, k: int, order: Sequence, partition: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
-    """Keep the first ``k`` rows of each partition under a total order and
-    number them from 1."""
+def rank_top(
+    rows: DataFrame, k: int | None, order: Sequence, partition: Sequence[str] = (), rank_col: str = "rank"
+) -> DataFrame:
+    """Keep the first ``k`` rows of each partition under a total order (all
+    rows if ``k`` is None) and number them from 1."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return rows.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= k)
+    ranked = rows.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    return ranked if k is None else ranked.where(F.col(rank_col) <= k)
 
 
 def top_related(counts: DataFrame, item: str, k: int = 10, cnt_col: str = "cnt") -> DataFrame:
@@ -59,11 +62,11 @@ def both_sides(counts: DataFrame, cnt_col: str = "cnt") -> DataFrame:
 def top_related_batch(counts: DataFrame, k: int = 10, requests: DataFrame | None = None, cnt_col: str = "cnt") -> DataFrame:
     """Each item's ``k`` best partners: ``item, other, cnt, rank`` (rank 1 =
     highest cnt, ties by ``other``). With ``requests`` (a DataFrame with an
-    ``item`` column) only those items are answered, through a semi join."""
-    sides = both_sides(counts, cnt_col)
+    ``item`` column) only those items are answered. They are joined after the
+    ranking, so that each map task sends at most ``k`` rows of an item."""
+    ranked = rank_top(both_sides(counts, cnt_col), k, [F.desc("cnt"), "other"], partition=["item"])
     if requests is not None:
-        sides = sides.join(requests.select("item").distinct(), "item", "left_semi")
-    ranked = rank_top(sides, k, [F.desc("cnt"), "other"], partition=["item"])
+        ranked = ranked.join(requests.select("item").distinct(), "item", "left_semi")
     return ranked.select("item", "other", "cnt", "rank")
 
 

@@ -3,15 +3,16 @@ text result format, and appending monthly batches to an order log."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.functions.lines import basket_id_of, items_of
 from copurchase.functions.results import result_line
-from copurchase.operators.cooccurrence import PAIRS, pair_counts
+from copurchase.operators.cooccurrence import PAIRS, expand_pairs, pair_counts
 from copurchase.sources import storage
-from copurchase.sources.entries import baskets_from_entries, entry_bags
+from copurchase.sources.entries import bags_from_multiplicities, baskets_from_entries, delivered_entries, entry_bags, item_multiplicities
 from copurchase.sources.log_sink import log_line, split_writable_baskets, write_log_lines
 from copurchase.sources.result_files import split_writable, write_result_folder
 from copurchase.sources.tables import table
@@ -67,26 +68,32 @@ def export_pair_counts(spark: SparkSession, tables_dir: str, folder: str | None
     return export_pair_counts_to(spark, table(spark, tables_dir, "order_entries"), folder, folder + "-rejected")
 
 
-def monthly_batches(entries: DataFrame) -> DataFrame:
-    """Order lines with their load month (UTC): ``month, order_id, item``.
-    Deduplicated by entry id; rows without order or item dropped."""
-    return (
-        entries.where(F.col("order_id").isNotNull() & F.col("item").isNotNull())
-        .dropDuplicates(["entry_id"])
-        .select(F.date_format(F.col("loaded_at"), "yyyy-MM").alias("month"), "entry_id", "order_id", "item")
-    )
+def load_month(loaded_at: Column) -> Column:
+    """First day of the UTC calendar month, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(loaded_at) / 86_400_000_000).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+
 
+def loaded_in(entries: DataFrame, month: date) -> DataFrame:
+    """Order lines loaded in a UTC month: a range of ``loaded_at``, which the
+    scan can filter by."""
+    after = date(month.year + month.month // 12, month.month % 12 + 1, 1)
+    first, end = ((d - date(1970, 1, 1)).days * 86_400_000_000 for d in (month, after))
+    return entries.where((F.col("loaded_at") >= F.timestamp_micros(F.lit(first))) & (F.col("loaded_at") < F.timestamp_micros(F.lit(end))))
 
-def append_batch(spark: SparkSession, batch: DataFrame, folder: str) -> None:
+
+def append_batch(spark: SparkSession, batch: DataFrame, folder: str, rejected_folder: str) -> None:
     """Append one batch of order lines (``order_id, item``) to an order-log
-    folder as new part files: one line per order in the batch."""
+    folder as new part files: one line per order in the batch. Baskets that the
+    format can't carry are appended as Parquet to ``rejected_folder``."""
     mult = batch.groupBy("order_id", "item").agg(F.count("*").cast("bigint").alias("m"))
     bags = mult.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("item", "m"))).alias("bag"))
     baskets = bags.select(
         "order_id", F.flatten(F.transform("bag", lambda s: F.array_repeat(s["item"], s["m"].cast("int")))).alias("items")
     )
-    lines, _ = order_log_lines(baskets)
+    lines, bad = order_log_lines(baskets)
     write_log_lines(lines, folder, "append")
+    bad.write.mode("append").parquet(rejected_folder)
 
 
 def read_order_log_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,16 +104,13 @@ def read_order_log_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_order_log_to(spark: SparkSession, entries: DataFrame, folder: str) -> DataFrame:
     """Append each load month of ``entries`` to ``folder``, in month order,
-    and return the folder read back. Each batch is one append job; earlier
-    part files are never rewritten. The month list is the only thing
-    collected to the driver (one row per month). The deduplicated lines are
-    persisted while the months are written, so the table is deduplicated
-    once, not once per month."""
-    lines = monthly_batches(entries).persist(StorageLevel.MEMORY_AND_DISK)
-    months = [r["month"] for r in lines.select("month").distinct().orderBy("month").collect()]
-    for month in months:
-        append_batch(spark, lines.where(F.col("month") == month), folder)
-    lines.unpersist()
+    and return the folder read back. Each batch is one append job over its
+    month's rows; earlier part files are never rewritten. Baskets that can't be
+    written go to ``<folder>-rejected``. The month list is the only thing
+    collected to the driver (one row per month)."""
+    months = entries.select(load_month(F.col("loaded_at")).alias("month")).distinct().orderBy("month").collect()
+    for row in months:
+        append_batch(spark, delivered_entries(loaded_in(entries, row["month"])), folder, folder + "-rejected")
     return read_order_log_baskets(spark, folder)
 
 
@@ -114,3 +118,25 @@ def append_order_log(spark: SparkSession, tables_dir: str, folder: str | None =
     """Append the order-line table month by month to an order-log folder."""
     folder = folder or storage.new_folder(spark, "appended-order-log")
     return append_order_log_to(spark, table(spark, tables_dir, "order_entries"), folder)
+
+
+def pair_counts_by_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs counts of each UTC month in which order lines were loaded: ``month,
+    item_a, item_b, cnt``. The lines of an order loaded in one month are a basket."""
+    entries = table(spark, tables_dir, "order_entries")
+    usable = entries.where(F.col("order_id").isNotNull() & F.col("item").isNotNull())
+    lines = usable.select("entry_id", load_month(F.col("loaded_at")).alias("month"), "order_id", "item").distinct()
+    lines = lines.select(F.struct("month", "order_id").alias("basket"), "item")
+    bags = bags_from_multiplicities(item_multiplicities(lines, "basket"), "basket").select("basket.month", "bag")
+    pairs = expand_pairs(bags, ("month",), (PAIRS,))
+    return pairs.groupBy("month", "item_a", "item_b").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
+PAIR_COUNTS_BY_LOAD_MONTH_SQL = """
+WITH line AS (
+  SELECT DISTINCT entry_id, order_id, item, CAST(date_trunc('month', loaded_at) AS DATE) AS month
+  FROM order_entries WHERE order_id IS NOT NULL AND item IS NOT NULL
+), m AS (SELECT month, order_id, item, count(*) AS m FROM line GROUP BY ALL)
+SELECT a.month, a.item AS item_a, b.item AS item_b, CAST(sum(2 * a.m * b.m) AS BIGINT) AS cnt
+FROM m a JOIN m b ON a.month = b.month AND a.order_id = b.order_id AND a.item < b.item GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from copurchase.sources.entries import (
     lineitem_bags,
     lineitem_lines,
     lines_of_baskets_holding,
+    part_key_of,
     repeated_item_baskets,
 )
 from copurchase.sources.storage import shared_folder
@@ -26,7 +27,10 @@ TOP_K = 10
 
 def _bags_holding(spark: SparkSession, tables_dir: str, item: str) -> DataFrame:
     shared_folder(spark)
-    lines = lines_of_baskets_holding(lineitem_lines(table(spark, tables_dir, "lineitem")), "basket_id", item)
+    key = part_key_of(item)
+    matches = F.lit(False) if key is None else F.col("l_partkey") == key
+    lines = lineitem_lines(table(spark, tables_dir, "lineitem"), extra=("l_partkey",))
+    lines = lines_of_baskets_holding(lines, "basket_id", item, matches=matches)
     return bags_from_multiplicities(item_multiplicities(lines, "basket_id"), "basket_id")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators.cooccurrence import PAIRS, STRIPES, pair_counts
-from copurchase.sources.order_log import log_bags, spread
+from copurchase.sources.order_log import log_bags
+from copurchase.sources.storage import new_folder
 from copurchase.sources.tables import table
 from copurchase.sources.uploads import final_lines, rejected_commands, replay_commands
 
@@ -15,10 +16,24 @@ def _commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "log_uploads")
 
 
-def apply_log_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of every log file that exists after replaying all
-    commands: ``target, line_no, value``."""
-    return final_lines(_commands(spark, tables_dir))
+def write_log_store(lines: DataFrame, store: str) -> None:
+    """Write log files (``target, line_no, value``) as text, a folder
+    ``target=...`` for each. A long file is cut into parts that follow one
+    another in name order, so no task writes a whole large file."""
+    ordered = lines.repartitionByRange("target", "line_no").sortWithinPartitions("target", "line_no")
+    ordered.select("target", "value").write.partitionBy("target").option("lineSep", "\n").text(store)
+
+
+def apply_log_uploads(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Replay all commands, write the files that exist afterwards to ``store``
+    (a new folder under the shared folder when not given) and the rejected
+    commands with their reasons to ``<store>-rejected``. Returns every line of
+    every file: ``target, line_no, value``."""
+    commands, store = _commands(spark, tables_dir), store or new_folder(spark, "log-store")
+    lines = final_lines(commands)
+    write_log_store(lines, store)
+    rejected_commands(replay_commands(commands)).write.parquet(store + "-rejected")
+    return lines
 
 
 def rejected_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +45,7 @@ def uploaded_log_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both counting rules over the log files as they stand after the
     replay; every line is one basket."""
     lines = final_lines(_commands(spark, tables_dir))
-    return pair_counts(log_bags(spread(lines), "line_no"), (PAIRS, STRIPES))
+    return pair_counts(log_bags(lines, "line_no"), (PAIRS, STRIPES))
 
 
 # Check SQL (DuckDB): the replay as a recursive walk over each target's

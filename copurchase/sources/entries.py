@@ -7,8 +7,8 @@ order, and ``order_id`` or ``item`` can be NULL.
 Assembly is written to stay balanced when one order, one item or one group of
 redelivered copies holds a large share of the rows:
 
-1. ``dropDuplicates(entry_id)``: map-side dedupe first, so a flood of copies
-   of one entry collapses before the shuffle;
+1. ``distinct()``: copies of an entry are equal in all columns and collapse by
+   hashing before the shuffle;
 2. ``groupBy(order_id, item).count()``: multiplicities, again with a
    map-side partial count, so a hot (order, item) key shrinks to one row per
    map task;
@@ -18,7 +18,7 @@ redelivered copies holds a large share of the rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copurchase.functions.items import item_from_key, items_of_bag
@@ -29,7 +29,7 @@ def delivered_entries(entries: DataFrame) -> DataFrame:
     return (
         entries.select("entry_id", "order_id", "item")
         .where(F.col("order_id").isNotNull() & F.col("item").isNotNull())
-        .dropDuplicates(["entry_id"])
+        .distinct()
     )
 
 
@@ -61,12 +61,19 @@ def baskets_from_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def lineitem_lines(lineitem: DataFrame, prefix: str = "item") -> DataFrame:
+def part_key_of(item: str, prefix: str = "item") -> int | None:
+    """The part key whose item name is ``item``, if there is one."""
+    digits = item.removeprefix(prefix)
+    plain = item.startswith(prefix) and digits.isascii() and digits.isdigit() and digits == str(int(digits))
+    return int(digits) if plain else None
+
+
+def lineitem_lines(lineitem: DataFrame, prefix: str = "item", extra: tuple[str, ...] = ()) -> DataFrame:
     """``basket, item`` rows of a TPC-H style ``lineitem`` table: the order key
     is the basket and ``prefix || l_partkey`` the item. Rows with a NULL part
     key are ignored; every other row is one occurrence."""
     return lineitem.where(F.col("l_partkey").isNotNull()).select(
-        F.col("l_orderkey").alias("basket_id"), item_from_key(prefix, F.col("l_partkey")).alias("item")
+        F.col("l_orderkey").alias("basket_id"), item_from_key(prefix, F.col("l_partkey")).alias("item"), *extra
     )
 
 
@@ -90,8 +97,11 @@ def repeated_item_baskets(mult: DataFrame, basket_col: str) -> DataFrame:
 MAX_BROADCAST_BASKETS = 5_000_000
 
 
-def lines_of_baskets_holding(lines: DataFrame, basket_col: str, item: str, item_col: str = "item") -> DataFrame:
-    """The rows of ``lines`` whose basket holds ``item`` somewhere.
+def lines_of_baskets_holding(
+    lines: DataFrame, basket_col: str, item: str, item_col: str = "item", matches: Column | None = None
+) -> DataFrame:
+    """The rows of ``lines`` whose basket holds ``item`` somewhere. ``matches``
+    may state the same on a stored column, which a scan can filter by.
 
     Only those baskets are assembled afterwards, which turns a one-item
     lookup from a pass over every basket into a pass over the baskets that
@@ -99,7 +109,7 @@ def lines_of_baskets_holding(lines: DataFrame, basket_col: str, item: str, item_
     to the scan when at most :data:`MAX_BROADCAST_BASKETS`, else joined with
     a shuffle (the hot item can sit in most baskets)."""
     holding = (
-        lines.where((F.col(item_col) == F.lit(item)) & F.col(basket_col).isNotNull())
+        lines.where((F.col(item_col) == F.lit(item) if matches is None else matches) & F.col(basket_col).isNotNull())
         .select(basket_col)
         .distinct()
         .checkpoint()

@@ -16,8 +16,9 @@ def writable_basket(items: Column) -> Column:
 
 
 def log_line(basket_id: Column, items: Column) -> Column:
-    """``id|item|...``; a basket without items is just the id."""
-    return F.concat_ws("|", basket_id.cast("string"), items)
+    """``id|item|...``; a basket without items is just the id. Empty items at the
+    end leave no trailing ``|``; readers drop them anyway."""
+    return F.regexp_replace(F.concat_ws("|", basket_id.cast("string"), items), r"\|+\z", "")
 
 
 def split_writable_baskets(baskets: DataFrame, items_col: str = "items") -> tuple[DataFrame, DataFrame]:

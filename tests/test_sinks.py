@@ -55,7 +55,7 @@ def test_text_jobs_publish_and_refuse_existing_output(spark, scratch):
     run_pairs_job(spark, f"{scratch}/in", f"{scratch}/out")
     got = {(r["item_a"], r["item_b"]): r["cnt"] for r in read_published_counts(spark, f"{scratch}/out").collect()}
     assert got == {("a", "b"): 6, ("b", "c d"): 2}
-    assert spark.read.parquet(f"{scratch}/out/rejected").count() == 1
+    assert spark.read.parquet(f"{scratch}/out/_rejected").count() == 1
     with pytest.raises(FileExistsError):
         run_stripes_job(spark, f"{scratch}/in", f"{scratch}/out")
 
