@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: UTF-8 bytes of text that a function holds as Python or numpy values at a time.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
 
 
 def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PART_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
