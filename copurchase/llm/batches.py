@@ -7,11 +7,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: UTF-8 bytes of text that a function holds as Python or numpy values at a time.
 PART_BYTES = 1 << 19
 
 
+#: Rows that Spark sends to a function at a time, if the session doesn't say.
+BATCH_ROWS = 500
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Spark's default of 10,000 rows suits numbers; as many texts fill both the
+    JVM's and Python's memory. A session's own setting stays."""
+    if spark.conf.get(_ROWS_SETTING) == "10000":
+        spark.conf.set(_ROWS_SETTING, str(BATCH_ROWS))
+
+
 def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PART_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of the batches with about ``most`` bytes of text each (one longer
     text stands alone), and the length in bytes of each text; null counts as 0."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_bytes, text_parts
+from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
 from copurchase.llm.shingles import byte_spans, mixed
 from copurchase.sources.tables import table
 
@@ -126,6 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5)
     values) and the first and last word of the passage. Null and empty texts, and
     items of fewer words than a window, match nothing; repeated rows give one
     result. If either table is empty, so is the result."""
+    use_small_batches(docs.sparkSession)
     items = template_windows(benchmark, "item_id")
     slots = items.select(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("slot")).distinct().collect()  # FILTER_SLOTS numbers at most
     only = np.zeros(FILTER_SLOTS, bool)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_bytes, text_parts
+from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
 from copurchase.llm.components import stored
 from copurchase.llm.url_rules import host_and_path
 from copurchase.sources.tables import table
@@ -98,6 +98,7 @@ def identify_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     their own; such pages follow the corpus. Repeated rows give a result each.
     Without texts of known language lang is null; without pages the result is
     empty."""
+    use_small_batches(pages.sparkSession)
     languages, logs = learn_sequences(texts)
     if not languages:
         none = F.lit(None)

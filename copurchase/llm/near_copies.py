@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_bytes, text_parts
+from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
 from copurchase.llm.components import connected_components, spanning, stored
 from copurchase.llm.shingles import mixed, shingle_sets
 from copurchase.sources.tables import table
@@ -270,6 +270,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     empty and blank texts have none and link with nothing. Rows that repeat a
     doc_id are compared like any others. An empty table gives an empty result."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     counted = stored(shingle_counts(texts))

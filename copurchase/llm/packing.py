@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_parts
+from copurchase.llm.batches import text_parts, use_small_batches
 from copurchase.llm.encoders import encoder, packed, read_tokenizer
 from copurchase.sources.storage import shared_folder
 from copurchase.sources.tables import table
@@ -190,6 +190,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
     ids_crc32, and its sequence_id and offset there. Repeated ids are documents
     of their own. An empty table gives an empty result."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     shared_folder(spark)
     pieces = token_pieces(docs, tokenizer, capacity, end_id).checkpoint()
     counts = np.zeros(capacity + 1, np.int64)

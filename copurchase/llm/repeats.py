@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_bytes, text_parts
+from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
 from copurchase.llm.shingles import byte_spans
 from copurchase.sources.storage import new_folder
 from copurchase.sources.tables import table
@@ -203,6 +203,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
     nothing to remove. An empty table gives an empty result. doc_id must name one
     document; rows that repeat one hold the same text."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     folder = new_folder(spark, "repeats")

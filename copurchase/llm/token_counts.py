@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_parts
+from copurchase.llm.batches import text_parts, use_small_batches
 from copurchase.llm.encoders import count, encoder, read_tokenizer
 from copurchase.sources.tables import table
 
@@ -27,6 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     repeated ids included. Null and empty texts have 0 bytes and tokens. Special
     strings inside a text count as the tokenizer's library reads them; no begin
     or end tokens are added. An empty table gives an empty result."""
+    use_small_batches(docs.sparkSession)
     content = read_tokenizer(tokenizer)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_parts
+from copurchase.llm.batches import text_parts, use_small_batches
 from copurchase.sources.tables import table
 
 #: Characters written in place of Latin letters: digits and signs, then Cyrillic
@@ -126,6 +126,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, e
     without a label of each kind, no text can be told apart and all score 0.
     The lexicon and calibration use at most TRAINING_ROWS labelled documents,
     chosen by a hash of doc_id; all documents are scored in full."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text"))
     known = labels.filter(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
