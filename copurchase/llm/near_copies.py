@@ -35,6 +35,9 @@ PACK_BYTES = 16 << 20
 #: Sets on each side of a block of comparisons.
 BLOCK = 512
 
+#: Shingles of a set, the first by hash, that choose its leader.
+VOTES = 24
+
 PACKED = "fragment int, sets binary, shingles binary"
 
 
@@ -58,7 +61,9 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def packed(sets: np.ndarray, shingles: np.ndarray, fragments: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Rows of PACKED: shingles by their part of the hash order, with the sets that hold them."""
+    """Rows of PACKED: shingles by fragment, with the sets that hold them. Starts of
+    sets lie low in the hash order, so another hash spreads them evenly."""
+    shingles = mixed(shingles)
     part = ((shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(fragments + 1))
@@ -153,12 +158,14 @@ def shared_at_start(texts: DataFrame, fragments: int, percent: int) -> DataFrame
 
 
 def leaders(sets: DataFrame, fragments: int) -> DataFrame:
-    """For each set (set_id, shingles) the set that leads most of its shingles:
-    the first by a hash of the ids among all that hold the shingle."""
+    """For each set (set_id, shingles) the set that leads most of its first
+    shingles: the first by a hash of the ids among all that hold the shingle. A
+    leader that has one itself passes its sets on, so that a large group of near
+    copies gets few. Leaders decide how pairs are compared, never whether."""
 
     def fragment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+            own = [np.frombuffer(s, np.uint64, count=min(VOTES, len(s) // 8)) for s in batch.column("shingles").to_pylist()]
             if own:
                 ids = np.repeat(batch.column("set_id").to_numpy(), [len(s) for s in own])
                 rows = packed(ids, np.concatenate(own), fragments)
@@ -176,7 +183,11 @@ def leaders(sets: DataFrame, fragments: int) -> DataFrame:
 
     counts = sets.select("set_id", "shingles").mapInArrow(fragment_rows, PACKED).groupBy("fragment").applyInArrow(votes, "set_id long, leader long, votes long")
     total = counts.groupBy("set_id", "leader").agg(F.sum("votes").alias("votes"))
-    return total.groupBy("set_id").agg(F.max_by("leader", F.struct("votes", "leader")).alias("leader"))
+    led = stored(total.groupBy("set_id").agg(F.max_by("leader", F.struct("votes", "leader")).alias("leader")))
+    for _ in range(3):
+        above = led.toDF("leader", "above")
+        led = stored(led.join(above, "leader", "left").select("set_id", F.coalesce("above", "leader").alias("leader")))
+    return led
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -286,7 +297,8 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Repeated ids may bring in texts of other sets; those are kept once, too.
     own = texts.join(possible.select("doc_id"), "doc_id", "left_semi").mapInArrow(full_sets, "set_id long, shingles binary")
     own = stored(own.dropDuplicates(["set_id"]))
-    led = stored(own.join(leaders(own, fragments), "set_id"))
+    led = own.join(leaders(own, fragments), "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
+    led = stored(led)
     links = links_under_leaders(led, percent).unionAll(links_across_leaders(led, fragments, percent))
     groups = connected_components(links).toDF("set_id", "group")
     grouped = counted.join(groups, "set_id", "left")
