@@ -11,8 +11,9 @@ overlap.
 2. Each remaining set is given its leader, the first-ranked set with which it
    shares most. A large group of near copies has one leader, and is compared in
    square blocks that return no more links than they have members.
-3. Pairs under different leaders are counted fragment by fragment, summed, and
-   those that may be alike are compared in full."""
+3. Pairs under different leaders are counted at the starts of the sets, now with
+   rare shingles first, so that a passage in many documents makes few pairs. Pairs
+   that may be alike are compared in full."""
 
 from __future__ import annotations
 
@@ -38,6 +39,9 @@ BLOCK = 512
 #: Shingles of a set, the first by hash, that choose its leader.
 VOTES = 24
 
+#: Classes of shingles, as a power of two, whose frequencies order the shingles.
+CLASS_BITS = 18
+
 PACKED = "fragment int, sets binary, shingles binary"
 
 
@@ -235,14 +239,40 @@ def links_under_leaders(sets: DataFrame, percent: int) -> DataFrame:
     return blocks.groupBy("leader", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def links_across_leaders(sets: DataFrame, fragments: int, percent: int) -> DataFrame:
+def class_of(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+
+
+def class_ranks(sets: DataFrame) -> np.ndarray:
+    """The place of each class of shingles when the rarest come first. A class is a
+    range of hashes, so this table has the same size for every corpus."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CLASS_BITS, np.int64)
+        for batch in batches:
+            own = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            total += np.bincount(class_of(own), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield records(["class", "n"], [used, total[used]])
+
+    found = sets.select("shingles").mapInArrow(counts, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << CLASS_BITS, np.int64)
+    total[found.column("class").to_numpy()] = found.column("n").to_numpy()
+    ranks = np.empty(len(total), np.int32)
+    ranks[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.int32)
+    return ranks
+
+
+def links_across_leaders(sets: DataFrame, percent: int) -> DataFrame:
     """Links a, b between sets with different leaders."""
+    ranks = class_ranks(sets)
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for id_, leader, own in zip(*(batch.column(c).to_pylist() for c in ("set_id", "leader", "shingles"))):
-                own = np.frombuffer(own, np.int64)
-                start = own[: start_length(len(own), percent)]
+                own = np.frombuffer(own, np.uint64)
+                rare_first = np.argsort(ranks[class_of(own)], kind="stable")
+                start = own[rare_first[: start_length(len(own), percent)]].view(np.int64)
                 n = len(start)
                 yield records(["shingle", "set_id", "leader", "n"], [start, np.full(n, id_), np.full(n, leader), np.full(n, len(own))])
 
@@ -299,7 +329,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     own = stored(own.dropDuplicates(["set_id"]))
     led = own.join(leaders(own, fragments), "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
     led = stored(led)
-    links = links_under_leaders(led, percent).unionAll(links_across_leaders(led, fragments, percent))
+    links = links_under_leaders(led, percent).unionAll(links_across_leaders(led, percent))
     groups = connected_components(links).toDF("set_id", "group")
     grouped = counted.join(groups, "set_id", "left")
     # Texts without shingles are groups of their own; equal sets are one group, linked or not.
