@@ -7,7 +7,10 @@ question with other numbers is found, and a chance likeness is not."""
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +84,8 @@ def template(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None) -> DataFrame:
-    """Windows of each text's template: the text's key, the window's hash, its
-    place, how many the text has, and the values in its placeholders.
+    """Windows of each text's template: the text's key and hash, the window's hash,
+    its place, how many the text has, and the values in its placeholders.
 
     A text of fewer words than a window has none. ``only`` marks the hash slots
     that are wanted."""
@@ -106,45 +109,105 @@ def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(key).take(pa.array(text)),
+                    part.column("text_id").take(pa.array(text)),
                     pa.array(total[found].view(np.int64)),
                     pa.array(found - first[text]),
                     pa.array(first[text + 1] - first[text] - WINDOW + 1),
                     pa.array(values, pa.list_(pa.int64())),
                 ],
-                [key, "hash", "place", "windows", "values"],
+                [key, "text_id", "hash", "place", "windows", "values"],
             )
 
-    return texts.select(F.col(key).cast("long"), "text").mapInArrow(windows, f"{key} long, hash long, place long, windows long, values array<long>")
+    schema = f"{key} long, text_id long, hash long, place long, windows long, values array<long>"
+    return texts.select(F.col(key).cast("long"), "text", F.xxhash64("text").alias("text_id")).mapInArrow(windows, schema)
+
+
+def passage(matches: list[tuple], plain: list[tuple], reach: tuple[float, float]) -> tuple[set, bool, int, int] | None:
+    """One passage of a document that follows an item: the windows it holds, whether
+    its values are the item's own, and its first and last window's place. None if
+    its values don't correspond one to one.
+
+    ``matches`` are windows with values (distance from the passage's alignment,
+    place in the document, place in the item, hash, own values, values found), and
+    each place counts once, with the nearest. ``plain`` are windows without values
+    (place, hash), which count if their place is within ``reach``."""
+    held, places, used, ours, theirs = set(), [], set(), {}, {}
+    for _, place, own_place, window, own, values in sorted(matches):
+        if (0, place) in used or (1, own_place) in used:
+            continue
+        used |= {(0, place), (1, own_place)}
+        held.add(window)
+        places.append(place)
+        for a, b in zip(own, values):
+            if ours.setdefault(a, b) != b or theirs.setdefault(b, a) != a:
+                return None
+    for place, window in plain[bisect_left(plain, (reach[0],)) : bisect_left(plain, (reach[1] + 1,))]:
+        held.add(window)
+        places.append(place)
+    return held, all(a == b for a, b in ours.items()), min(places), max(places)
+
+
+def best_passage(found: list[dict], n: int) -> tuple[int, bool, int, int] | None:
+    """Of a text's windows that an item of ``n`` windows has too, those of the
+    passage that holds most: how many, whether exact, first and last place.
+
+    A passage may shift against the item by half the item's length, as inserted
+    words and longer names do. Pieces that lie farther apart count as one passage,
+    too, if their values agree."""
+    plain = sorted((m["place"], m["hash"]) for m in found if not m["values"])
+    matches = sorted((m["place"] - own["place"], m["place"], own["place"], m["hash"], own["values"], m["values"]) for m in found if m["values"] for own in m["own"])
+    shifts = [m[0] for m in matches]
+    slack = (n + WINDOW) // 2
+    passages = []
+    for shift in sorted(set(shifts)):
+        near = matches[bisect_left(shifts, shift - slack) : bisect_right(shifts, shift + slack)]
+        passages.append(passage([(abs(m[0] - shift), *m[1:]) for m in near], plain, (shift - slack, shift + n + slack)))
+    middle = max(Counter(shifts).items(), key=lambda c: c[1])[0] if shifts else 0
+    passages.append(passage([(abs(m[0] - middle), *m[1:]) for m in matches], plain, (-inf, inf)))
+    judged = [(len(p[0]), *p[1:]) for p in passages if p]
+    return max(judged, key=lambda p: p[:2]) if judged else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5) -> DataFrame:
     """Documents that hold ``least_cover`` or more of a benchmark item's template.
 
     Takes doc_id and text, and item_id and text; other columns are ignored,
-    whatever their names. Returns doc_id, item_id, cover (the share of the item's
-    windows that the document holds), exact (all placeholders hold the item's own
-    values) and the first and last word of the passage. Null and empty texts, and
-    items of fewer words than a window, match nothing; repeated rows give one
-    result. If either table is empty, so is the result."""
+    whatever their names. Returns doc_id, item_id, and of the passage that holds
+    most of the item: cover (its share of the item's windows), exact (all
+    placeholders hold the item's own values) and the first and last word. Values
+    are compared within a passage, so a document may hold an item several times,
+    each time with others. Null and empty texts, and items of fewer words than a
+    window, match nothing; repeated rows give one result. If either table is empty,
+    so is the result."""
     use_small_batches(docs.sparkSession)
     items = template_windows(benchmark, "item_id")
     slots = items.select(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("slot")).distinct().collect()  # FILTER_SLOTS numbers at most
     only = np.zeros(FILTER_SLOTS, bool)
     only[[row.slot for row in slots]] = True
-    items = items.groupBy("item_id", "hash").agg(F.max("windows").alias("n"), F.first("values").alias("own"))
-    kinds = items.groupBy("item_id").agg(F.count("*").alias("kinds"))
-    found = template_windows(docs, "doc_id", only).join(items.join(kinds, "item_id"), "hash")
-    pairs = F.flatten(F.collect_set(F.arrays_zip("own", "values")))
-    passages = found.groupBy("doc_id", "item_id").agg(
-        (F.count_distinct("hash") / F.max("kinds")).alias("cover"),
-        F.array_distinct(pairs).alias("pairs"),
-        F.min("place").alias("first_word"),
-        (F.max("place") + WINDOW - 1).alias("last_word"),
+    items = items.groupBy("item_id", "hash").agg(F.max("windows").alias("n"), F.collect_set(F.struct("place", "values")).alias("own"))
+    kinds = items.groupBy("item_id").agg(F.count("*").alias("kinds"), F.max("n").alias("n"))
+    found = template_windows(docs, "doc_id", only).join(items.drop("n").join(kinds, "item_id"), "hash")
+    matches = found.groupBy("doc_id", "item_id").agg(
+        F.max("kinds").alias("kinds"), F.max("n").alias("n"), F.collect_set(F.struct("text_id", "hash", "place", "values", "own")).alias("found")
     )
-    ours, theirs = F.col("pairs.own"), F.col("pairs.values")
-    one_to_one = (F.size(F.array_distinct(ours)) == F.size("pairs")) & (F.size(F.array_distinct(theirs)) == F.size("pairs"))
-    exact = ~F.exists("pairs", lambda p: p["own"] != p["values"])
-    return passages.filter((F.col("cover") >= least_cover) & (one_to_one | exact)).select("doc_id", "item_id", "cover", exact.alias("exact"), "first_word", "last_word")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for k in range(batch.num_rows):
+                row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
+                texts = defaultdict(list)  # an id may stand on several texts
+                for m in row["found"]:
+                    texts[m["text_id"]].append(m)
+                best = max((p for t in texts.values() if (p := best_passage(t, row["n"]))), key=lambda p: p[:2], default=None)
+                if best and best[0] / row["kinds"] >= least_cover:
+                    rows.append((row["doc_id"], row["item_id"], best[0] / row["kinds"], best[1], best[2], best[3] + WINDOW - 1))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64())
+            names = ["doc_id", "item_id", "cover", "exact", "first_word", "last_word"]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+
+    enough = F.size(F.array_distinct("found.hash")) / F.col("kinds") >= least_cover
+    return matches.filter(enough).mapInArrow(judge, "doc_id long, item_id long, cover double, exact boolean, first_word long, last_word long")
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
