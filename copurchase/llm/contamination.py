@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
-from copurchase.llm.shingles import byte_spans, mixed
+from copurchase.llm.shingles import Spans, byte_spans, mixed
 from copurchase.sources.tables import table
 
 #: Words that are units if they follow a number.
@@ -83,12 +83,32 @@ def template(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.where(kind > 0, _PLACEHOLDER[kind], value), np.where(kind > 0, value, np.uint64(0)), owner
 
 
-def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
     """Windows of each text's template: the text's key and hash, the window's hash,
-    its place, how many the text has, and the values in its placeholders.
-
-    A text of fewer words than a window has none. ``only`` marks the hash slots
-    that are wanted."""
+    its place, its number of words, how many the text has, and the values in its
+    placeholders.
+
+    A text that is too short for a window, or has too few ordinary words in each,
+    gets one window over all its words. That one's hash covers the values, too, so
+    it only meets the same words with the same values. With ``sizes``, each text
+    gets all such windows of these numbers of words instead. ``only`` marks the hash
+    slots that are wanted."""
+
+    def wanted(hashes: np.ndarray) -> np.ndarray:
+        return np.ones(len(hashes), bool) if only is None else only[(hashes % np.uint64(FILTER_SLOTS)).astype(np.int64)]
+
+    def whole(word: np.ndarray, value: np.ndarray, owner: np.ndarray, first: np.ndarray, served: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int | np.ndarray]]:
+        """Hashes, first words and sizes of the windows that cover values."""
+        spans = Spans(np.where(value > 0, value, word))
+        if sizes is None:
+            count = np.diff(first)
+            left = np.flatnonzero((count > 0) & ~np.isin(np.arange(len(count)), served))
+            yield spans.hashes(first[left], first[left + 1]), first[left], count[left]
+        for size in sizes or []:
+            starts = np.flatnonzero(owner[: max(0, len(owner) - size + 1)] == owner[size - 1 :])
+            hashes = spans.hashes(starts, starts + size)
+            good = wanted(hashes)
+            yield hashes[good], starts[good], size
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in text_parts(batches):
@@ -99,26 +119,32 @@ def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None)
                 total += word[place : place + n] * _ORDER[place]
                 plain += value[place : place + n] == 0
             total = mixed(total)
-            good = (owner[:n] == owner[WINDOW - 1 :][:n]) & (plain >= LEAST_WORDS)
-            if only is not None:
-                good &= only[(total % np.uint64(FILTER_SLOTS)).astype(np.int64)]
-            found = np.flatnonzero(good)
+            found = np.flatnonzero((owner[:n] == owner[WINDOW - 1 :][:n]) & (plain >= LEAST_WORDS) & wanted(total))
             first = np.searchsorted(owner, np.arange(part.num_rows + 1))
-            text = owner[found]
             values = [[int(v) for v in value[i : i + WINDOW].view(np.int64) if v] for i in found]
+            hashes, size = [total[found]], [np.full(len(found), WINDOW)]
+            places = [found]
+            for h, start, words in whole(word, value, owner, first, owner[found]):
+                hashes.append(h)
+                places.append(start)
+                size.append(np.broadcast_to(words, len(h)))
+                values += [[]] * len(h)
+            found, size = np.concatenate(places), np.concatenate(size)
+            text = owner[found]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(key).take(pa.array(text)),
                     part.column("text_id").take(pa.array(text)),
-                    pa.array(total[found].view(np.int64)),
+                    pa.array(np.concatenate(hashes).view(np.int64)),
                     pa.array(found - first[text]),
-                    pa.array(first[text + 1] - first[text] - WINDOW + 1),
+                    pa.array(size),
+                    pa.array(first[text + 1] - first[text] - size + 1),
                     pa.array(values, pa.list_(pa.int64())),
                 ],
-                [key, "text_id", "hash", "place", "windows", "values"],
+                [key, "text_id", "hash", "place", "size", "windows", "values"],
             )
 
-    schema = f"{key} long, text_id long, hash long, place long, windows long, values array<long>"
+    schema = f"{key} long, text_id long, hash long, place long, size long, windows long, values array<long>"
     return texts.select(F.col(key).cast("long"), "text", F.xxhash64("text").alias("text_id")).mapInArrow(windows, schema)
 
 
@@ -176,19 +202,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5)
     most of the item: cover (its share of the item's windows), exact (all
     placeholders hold the item's own values) and the first and last word. Values
     are compared within a passage, so a document may hold an item several times,
-    each time with others. Null and empty texts, and items of fewer words than a
-    window, match nothing; repeated rows give one result. If either table is empty,
-    so is the result."""
+    each time with others. Items too short for a window, or made mostly of values,
+    are found as exact copies only. Texts without words, null ones included, match
+    nothing; repeated rows give one result. If either table is empty, so is the
+    result."""
     use_small_batches(docs.sparkSession)
     items = template_windows(benchmark, "item_id")
     slots = items.select(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("slot")).distinct().collect()  # FILTER_SLOTS numbers at most
     only = np.zeros(FILTER_SLOTS, bool)
     only[[row.slot for row in slots]] = True
-    items = items.groupBy("item_id", "hash").agg(F.max("windows").alias("n"), F.collect_set(F.struct("place", "values")).alias("own"))
-    kinds = items.groupBy("item_id").agg(F.count("*").alias("kinds"), F.max("n").alias("n"))
-    found = template_windows(docs, "doc_id", only).join(items.drop("n").join(kinds, "item_id"), "hash")
+    sizes = [row.size for row in items.filter("windows = 1 and size(values) = 0").select("size").distinct().collect()]
+    items = items.groupBy("item_id", "hash").agg(F.max("windows").alias("n"), F.max("size").alias("words"), F.collect_set(F.struct("place", "values")).alias("own"))
+    kinds = items.groupBy("item_id").agg(F.count("*").alias("kinds"), F.max("n").alias("n"), F.max("words").alias("words"))
+    found = template_windows(docs, "doc_id", only, sizes).join(items.drop("n", "words").join(kinds, "item_id"), "hash")
     matches = found.groupBy("doc_id", "item_id").agg(
-        F.max("kinds").alias("kinds"), F.max("n").alias("n"), F.collect_set(F.struct("text_id", "hash", "place", "values", "own")).alias("found")
+        F.max("kinds").alias("kinds"),
+        F.max("n").alias("n"),
+        F.max("words").alias("words"),
+        F.collect_set(F.struct("text_id", "hash", "place", "values", "own")).alias("found"),
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +232,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5)
                     texts[m["text_id"]].append(m)
                 best = max((p for t in texts.values() if (p := best_passage(t, row["n"]))), key=lambda p: p[:2], default=None)
                 if best and best[0] / row["kinds"] >= least_cover:
-                    rows.append((row["doc_id"], row["item_id"], best[0] / row["kinds"], best[1], best[2], best[3] + WINDOW - 1))
+                    rows.append((row["doc_id"], row["item_id"], best[0] / row["kinds"], best[1], best[2], best[3] + row["words"] - 1))
             types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64())
             names = ["doc_id", "item_id", "cover", "exact", "first_word", "last_word"]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
