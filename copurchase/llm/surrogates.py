@@ -18,11 +18,17 @@ MALE = r"Mr|Sir|Herr|Monsieur|Señor|Господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
 _OWN = r"\p{L}\p{N}"
 
-#: What is found, by type, in the order of trial. Each starts at a boundary and
-#: has bounded parts, so long texts without one cost a single pass.
+#: A secret of 16 characters or more, whole: in quotes up to white space or the next
+#: quote, else up to white space or a mark that the text around it needs. Marks that
+#: end a sentence aren't part of it, and a ruled line is none.
+_SECRET = r"(?=[_./+=-]*+[A-Za-z0-9])(?:(?<=[\"'])[^\s\"']{16,}|[^\s\"'<>&,;(){}\[\]]{16,})(?<![.!?:])"
+
+#: What is found, by type, in the order of trial. Each starts at a boundary, and all
+#: but secrets have bounded parts, so long texts without one cost a single pass.
+#: Secrets come first, as one may hold what looks like an address.
 PATTERNS = {
+    "secret": r"(?=[A-Za-z0-9_./+=-]{16})(?<=(?:[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Pp]assword|PASSWORD|[Kk]ey|KEY)\s{0,2}[:=]\s{0,2}[\"']?)" + _SECRET,
     "email": rf"(?<![{_OWN}._%+-])[{_OWN}._%+-]{{1,64}}+@[{_OWN}-]{{1,63}}+(?:\.[{_OWN}-]{{1,63}}+){{1,8}}",
-    "secret": r"(?<=(?:[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Pp]assword|PASSWORD|[Kk]ey|KEY)\s{0,2}[:=]\s{0,2}[\"']?)[A-Za-z0-9_-]{16,128}+",
     "ip": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[0-9])",
     "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![\p{L}\p{N}])",
@@ -39,9 +45,9 @@ def entity_type(value: Column) -> Column:
     titled = value.rlike(rf"^(?:{MALE}|{FEMALE})\.? ")
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
     return (
-        F.when(value.contains("@"), "email")
+        F.when(value.rlike(f"^(?:{PATTERNS['email']})$"), "email")
         .when(titled, "name")
-        .when(value.startswith("+"), "phone")
+        .when(value.rlike(r"^\+[0-9][0-9 .()-]*$"), "phone")
         .when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "ip")
         .when((digits == 16) & value.rlike("^[0-9 -]+$"), "card")
         .otherwise("secret")
@@ -67,11 +73,14 @@ def respelt() -> Column:
     and script. Everything else stays, and so do a first digit or country code and
     the end of a domain. An address's domain has a digest of its own, so that
     colleagues keep a common one."""
-    at, end = F.instr("value", "@"), F.length("value") - F.length(F.substring_index("value", ".", -1))
-
-    def character(i: Column) -> Column:
-        c = F.substring("value", i, F.lit(1))
-        rank = F.length(F.regexp_replace(F.substring("value", F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+    at = F.when(F.col("kind") == "email", F.instr("value", "@")).otherwise(0)
+    end = F.length("value") - F.length(F.substring_index("value", ".", -1))
+
+    def character(c: Column, before: Column) -> Column:
+        i = before + 1
+        # Secrets have one spelling and may be long, so their characters are not counted anew for each.
+        letters_so_far = F.length(F.regexp_replace(F.substring("value", F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+        rank = F.when(F.col("kind") == "secret", i).otherwise(letters_so_far)
         number = F.when((at > 0) & (i > at), drawn(F.col("domain"), i - at)).otherwise(drawn(F.col("stream"), rank))
         letter = F.substring("letters", number % F.length("letters") + 1, F.lit(1))
         stays = ((at > 0) & (i > end)) | (F.col("kind").isin("card", "phone") & (rank == 1))
@@ -82,7 +91,7 @@ def respelt() -> Column:
             .otherwise(letter)
         )
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length("value")), character), "")
+    return F.array_join(F.transform(F.split("value", ""), character), "")
 
 
 def name_word(stream: Column, cyrillic: Column, ending: Column) -> Column:
