@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copurchase.functions.dates import utc_month
 from copurchase.functions.lines import basket_id_of, items_of
 from copurchase.functions.results import result_line
 from copurchase.operators.cooccurrence import PAIRS, expand_pairs, pair_counts
@@ -68,12 +69,6 @@ def export_pair_counts(spark: SparkSession, tables_dir: str, folder: str | None
     return export_pair_counts_to(spark, table(spark, tables_dir, "order_entries"), folder, folder + "-rejected")
 
 
-def load_month(loaded_at: Column) -> Column:
-    """First day of the UTC calendar month, whatever the session's time zone."""
-    days = F.floor(F.unix_micros(loaded_at) / 86_400_000_000).cast("int")
-    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
-
-
 def loaded_in(entries: DataFrame, month: date) -> DataFrame:
     """Order lines loaded in a UTC month: a range of ``loaded_at``, which the
     scan can filter by."""
@@ -108,7 +103,7 @@ def append_order_log_to(spark: SparkSession, entries: DataFrame, folder: str) ->
     month's rows; earlier part files are never rewritten. Baskets that can't be
     written go to ``<folder>-rejected``. The month list is the only thing
     collected to the driver (one row per month)."""
-    months = entries.select(load_month(F.col("loaded_at")).alias("month")).distinct().orderBy("month").collect()
+    months = entries.select(utc_month(F.col("loaded_at")).alias("month")).distinct().orderBy("month").collect()
     for row in months:
         append_batch(spark, delivered_entries(loaded_in(entries, row["month"])), folder, folder + "-rejected")
     return read_order_log_baskets(spark, folder)
@@ -120,12 +115,12 @@ def append_order_log(spark: SparkSession, tables_dir: str, folder: str | None =
     return append_order_log_to(spark, table(spark, tables_dir, "order_entries"), folder)
 
 
-def pair_counts_by_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_counts_by_utc_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs counts of each UTC month in which order lines were loaded: ``month,
     item_a, item_b, cnt``. The lines of an order loaded in one month are a basket."""
     entries = table(spark, tables_dir, "order_entries")
     usable = entries.where(F.col("order_id").isNotNull() & F.col("item").isNotNull())
-    lines = usable.select("entry_id", load_month(F.col("loaded_at")).alias("month"), "order_id", "item").distinct()
+    lines = usable.select("entry_id", utc_month(F.col("loaded_at")).alias("month"), "order_id", "item").distinct()
     lines = lines.select(F.struct("month", "order_id").alias("basket"), "item")
     bags = bags_from_multiplicities(item_multiplicities(lines, "basket"), "basket").select("basket.month", "bag")
     pairs = expand_pairs(bags, ("month",), (PAIRS,))

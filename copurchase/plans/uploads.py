@@ -3,37 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from copurchase.operators.cooccurrence import PAIRS, STRIPES, pair_counts
+from copurchase.sources.log_store import write_store
 from copurchase.sources.order_log import log_bags
-from copurchase.sources.storage import new_folder
+from copurchase.sources.storage import new_folder, stored
 from copurchase.sources.tables import table
-from copurchase.sources.uploads import final_lines, rejected_commands, replay_commands
+from copurchase.sources.uploads import final_contents, final_lines, rejected_commands, replay_commands
 
 
 def _commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "log_uploads")
 
 
-def write_log_store(lines: DataFrame, store: str) -> None:
-    """Write log files (``target, line_no, value``) as text, a folder
-    ``target=...`` for each. A long file is cut into parts that follow one
-    another in name order, so no task writes a whole large file."""
-    ordered = lines.repartitionByRange("target", "line_no").sortWithinPartitions("target", "line_no")
-    ordered.select("target", "value").write.partitionBy("target").option("lineSep", "\n").text(store)
+def _publish(commands: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
+    """Replay once, write the surviving files to ``store`` and the rejected
+    commands to ``<store>-rejected``. Returns the replay and the list of files."""
+    replayed = stored(replay_commands(commands), "replayed-commands")
+    files = write_store(final_contents(commands, replayed), store)
+    rejected_commands(replayed).write.parquet(store + "-rejected")
+    return replayed, files
+
+
+def publish_log_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write the log files that exist after all commands to the new folder
+    ``store`` (under the shared folder when not given), byte for byte, and list
+    them: ``target, length, n_lines``. Rejected commands and their reasons go to
+    ``<store>-rejected``."""
+    return _publish(_commands(spark, tables_dir), store or new_folder(spark, "log-store"))[1]
 
 
 def apply_log_uploads(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Replay all commands, write the files that exist afterwards to ``store``
-    (a new folder under the shared folder when not given) and the rejected
-    commands with their reasons to ``<store>-rejected``. Returns every line of
-    every file: ``target, line_no, value``."""
-    commands, store = _commands(spark, tables_dir), store or new_folder(spark, "log-store")
-    lines = final_lines(commands)
-    write_log_store(lines, store)
-    rejected_commands(replay_commands(commands)).write.parquet(store + "-rejected")
-    return lines
+    """As :func:`publish_log_store`, but returns every line of every file:
+    ``target, line_no, value``."""
+    commands = _commands(spark, tables_dir)
+    return final_lines(commands, _publish(commands, store or new_folder(spark, "log-store"))[0])
 
 
 def rejected_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +88,13 @@ FROM cut, range(1, len(string_split(body, chr(10))) + 1) AS g(i)
 """
 
 
+PUBLISH_LOG_STORE_SQL = f"""
+SELECT target, CAST(strlen(body) AS BIGINT) AS length,
+       CAST(len(body) - len(replace(body, chr(10), '')) + (body <> '' AND NOT suffix(body, chr(10)))::INT AS BIGINT) AS n_lines
+FROM (SELECT target, ex, body FROM ({REPLAY_SQL}) QUALIFY seq = max(seq) OVER (PARTITION BY target)) WHERE ex
+"""
+
+
 def _uploaded_counts_sql() -> str:
     from copurchase.plans.order_log import LOG_BOTH_COUNTS_SQL
 

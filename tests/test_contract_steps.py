@@ -6,11 +6,13 @@ from datetime import datetime, timezone
 
 import pytest
 
+from copurchase.functions.dates import utc_month
 from copurchase.functions.items import bag_of
 from copurchase.operators.cooccurrence import PAIRS, pair_counts
 from copurchase.plans import exports, lineitem, result_files, uploads
 from copurchase.sources.log_sink import log_line
 from pyspark.sql import functions as F
+from tests.test_log_store import files_in
 
 ENTRIES = "entry_id long, order_id long, line_no int, item string, loaded_at timestamp"
 
@@ -22,7 +24,7 @@ def test_appended_months_are_utc_and_unwritable_baskets_are_kept(spark, scratch)
     entries = spark.createDataFrame(rows, ENTRIES)
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        assert str(entries.select(exports.load_month(F.col("loaded_at"))).first()[0]) == "2026-02-01"
+        assert str(entries.select(utc_month(F.col("loaded_at"))).first()[0]) == "2026-02-01"
         back = exports.append_order_log_to(spark, entries, f"{scratch}/log").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
@@ -48,10 +50,11 @@ def test_invalid_result_lines_are_quarantined(spark, sf001, scratch):
 
 
 def test_replay_writes_the_store_and_the_rejected_commands(spark, sf001, scratch):
-    lines = uploads.apply_log_uploads(spark, sf001, store=f"{scratch}/store")
-    stored = spark.read.option("lineSep", "\n").text(f"{scratch}/store")
-    assert stored.groupBy("target", "value").count().exceptAll(lines.groupBy("target", "value").count()).isEmpty()
-    assert stored.count() == lines.count()
+    lines: dict[str, dict[int, str]] = {}
+    for r in uploads.apply_log_uploads(spark, sf001, store=f"{scratch}/store").collect():
+        lines.setdefault(r["target"].strip("/"), {})[r["line_no"]] = r["value"]
+    files = {name: text.decode() for name, text in files_in(f"{scratch}/store").items() if text}
+    assert {name: text.removesuffix("\n").split("\n") for name, text in files.items()} == {t: [v[i] for i in sorted(v)] for t, v in lines.items()}
     assert spark.read.parquet(f"{scratch}/store-rejected").filter("reason is null").isEmpty()
 
 
