@@ -79,3 +79,18 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write ``content`` to a new file in the shared folder and let Spark copy it
+    to every executor, later ones included. Returns the name by which tasks find
+    their copy with ``SparkFiles.get``."""
+    fs, jpath = _fs(spark, new_folder(spark, name))
+    out = fs.create(jpath, False)
+    try:
+        for start in range(0, len(content), 1 << 22):
+            out.write(bytearray(content[start : start + (1 << 22)]))
+    finally:
+        out.close()
+    spark.sparkContext.addFile(fs.makeQualified(jpath).toString())
+    return jpath.getName()
