@@ -7,11 +7,11 @@ it comes up, so the lexicon decides only how fast a text is encoded."""
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
-from copurchase.llm.encoders import read_tokenizer
-from copurchase.llm.lexicon import LONGEST, HashTable, Lexicon, ragged
+from copurchase.llm.encoders import WORDS_ONLY, read_tokenizer
+from copurchase.llm.lexicon import LONGEST, Lexicon, ragged
+from copurchase.llm.merges import Merges, byte_of
 from copurchase.sources.storage import share_file, stored
 from copurchase.sources.tables import table
 
@@ -34,103 +35,114 @@ ONE_IN = 2_000_000
 #: Bytes of text whose words are counted together before Spark adds the counts up.
 COUNTED_BYTES = 1 << 22
 
-#: Longer words are merged one by one instead of all together.
-LONG_WORD = 256
-
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
 
+#: A special token in a text is replaced by one byte from here on, which no UTF-8 has.
+MARK = 0xF8
+
 
-def character_classes(split) -> np.ndarray:
-    """How a byte-level tokenizer's own splitter sees each character: as white
-    space, letter, number or other. It keeps runs of one class together, so a
-    text of all characters in order shows where the class changes."""
+def character_classes(split: Callable[[str], list], keeps_space: bool) -> np.ndarray:
+    """How a tokenizer's own splitter sees each character: as white space, letter,
+    number or other. It keeps runs of one class together, so a text of all
+    characters in order shows where the class changes."""
     known = [c for c in range(33, 0x110000) if not 0xD800 <= c < 0xE000]
     classes = np.full(0x110000, SPACE, np.uint8)
     for _, (start, end) in split("".join(map(chr, known))):
         one = chr(known[start])
-        kinds = [kind for kind, sample in ((LETTER, "a"), (NUMBER, "1"), (OTHER, "!")) if len(split(sample + one)) == 1]
-        classes[known[start] : known[end - 1] + 1] = kinds[0] if kinds else SPACE
+        kinds = [kind for kind, sample in ((LETTER, "a"), (OTHER, "!"), (NUMBER, "1")) if len(split(sample + one)) == 1]
+        classes[known[start] : known[end - 1] + 1] = kinds[0] if kinds else SPACE if keeps_space else NUMBER
     for c in range(33):
-        classes[c] = OTHER if len(split("!" + chr(c))) == 1 else SPACE
+        classes[c] = OTHER if len(split("!" + chr(c))) == 1 and split("!" + chr(c))[0][1][1] == 2 else SPACE
     return classes
 
 
+def newer_forms(normalize: Callable[[str], str]) -> dict[int, str]:
+    """What a tokenizer's library makes of characters that Python doesn't know yet."""
+    unknown = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
+    return {ord(c): form for c, form in zip(unknown, normalize("|".join(unknown)).split("|")) if c != form}
+
+
 class BytePairs:
-    """A tokenizer file's rules as arrays."""
+    """A tokenizer file's rules as arrays. Two kinds are known: those that keep
+    white space, where one space joins the word after it, and those that take
+    composed lower-case text and keep words, single digits and symbols only."""
 
     def __init__(self, content: str):
         from tokenizers import Tokenizer
 
         spec = json.loads(content)
         model, split, added = spec["model"], spec["pre_tokenizer"] or {}, spec.get("added_tokens", [])
-        plain = not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "byte_fallback"))
-        whole = not any(t["single_word"] or t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
-        if not (model["type"] == "BPE" and plain and whole and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not spec["normalizer"]):
-            raise ValueError("not a plain byte-level tokenizer")
-        self.classes = character_classes(Tokenizer.from_str(content).pre_tokenizer.pre_tokenize_str)
-        # Bytes without a visible character of their own are written as those from 256 on.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in set(visible)]
-        byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        ids = model["vocab"]
-        self.byte_id = np.zeros(256, np.int64)
-        for char, b in byte.items():
-            self.byte_id[b] = ids[char]
-        self.special = {t["content"].encode(): t["id"] for t in added}
+        plain = not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges", "byte_fallback"))
+        whole = len(added) <= 256 - MARK and not any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in added)
+        self.keeps_space = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not spec["normalizer"]
+        words_only = split.get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex") == WORDS_ONLY
+        normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        if not (model["type"] == "BPE" and plain and whole and (self.keeps_space or words_only and normal == ["NFC", "Replace", "Lowercase"])):
+            raise ValueError("not a tokenizer of a known kind")
+        self.classes = character_classes(Tokenizer.from_str(content).pre_tokenizer.pre_tokenize_str, self.keeps_space)
+        self.newer = {} if self.keeps_space else newer_forms(Tokenizer.from_str(content).normalizer.normalize_str)
+        self.is_newer = re.compile("[" + "".join(map(chr, self.newer)) + "]" if self.newer else r"(?!)")
+        self.merges, ids, byte = Merges(model), model["vocab"], byte_of()
+        self.special = {t["content"]: t["id"] for t in sorted(added, key=lambda t: -len(t["content"]))}
+        self.mark = {token: bytes([MARK + k]) for k, token in enumerate(self.special)}
         spelled = {i: bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode() for token, i in ids.items()}
-        spelled |= {i: token for token, i in self.special.items()}
-        self.size = max(spelled) + 1
-        length = np.array([len(spelled.get(i, b"")) for i in range(self.size)], np.int64)
-        self.spelling = np.frombuffer(b"".join(spelled.get(i, b"") for i in range(self.size)), np.uint8)
+        spelled |= {i: token.encode() for token, i in self.special.items()}
+        tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        length = np.array([len(t) for t in tokens], np.int64)
+        self.spelling = np.frombuffer(b"".join(tokens), np.uint8)
         self.spelling_at, self.spelling_length = np.cumsum(length) - length, length
 
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        left, right, merged = (np.array([ids[t] for t in column], np.int64) for column in zip(*[(a, b, a + b) for a, b in pairs]))
-        made = np.full(self.size, -1, np.int64)
-        made[merged] = np.arange(len(pairs))
-        if (made[left] >= np.arange(len(pairs))).any() or (made[right] >= np.arange(len(pairs))).any():
-            raise ValueError("a merge comes before those that make its parts")
-        self.pairs, slot = HashTable.of((left * self.size + right).astype(np.uint64))
-        self.never = len(pairs)
-        # By slot: when a pair merges. By that: what it becomes.
-        self.rank, self.merged = np.full(len(self.pairs.slots), self.never, np.int32), merged.astype(np.int32)
-        self.rank[slot] = np.arange(len(pairs))
+    def prepare(self, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of a part's texts as the rules take them, with special tokens
+        marked, and where each text starts and the last ends."""
+        text, at = text_bytes(part)
+        data = text.tobytes()
+        if self.keeps_space and not any(token.encode() in data for token in self.special):
+            return text, at
+        marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else re.compile(r"(?!)")
+        texts = [b"".join(self.mark.get(piece) or self._normal(piece) for piece in marks.split(t or "")) for t in part.column("text").to_pylist()]
+        return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+    def _normal(self, text: str) -> bytes:
+        if self.keeps_space:
+            return text.encode()
+        if not text.isascii():
+            # A sigma has no other form at the end of a word, unlike in Python.
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+            text = text.translate(self.newer) if self.is_newer.search(text) else text
+        return text.lower().encode()
 
     def words(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the words of the texts start, and which of them are special
-        tokens (their id, else -1). ``at`` holds where each text starts in
-        ``text`` and where the last ends. A word ends where the next one starts.
+        """Where each word of prepared texts starts and ends.
 
-        One space joins the word after it. Longer white space leaves its last
-        character to stand before the word, and endings such as 's stand alone."""
+        Where white space is kept, one space joins the word after it, and longer
+        white space leaves its last character to stand before the word. Endings
+        such as 's stand alone."""
         n = len(text)
         kind = self.classes[:256][text]
-        lead = np.flatnonzero(text >= 0xC0)
+        kind[text >= MARK] = SPECIAL
+        lead = np.flatnonzero((text >= 0xC0) & (text < MARK))
         two, three = text[lead] < 0xE0, text[lead] < 0xF0
-        follow = [np.where(two & (k > 1) | three & (k > 2), 0, text[np.minimum(lead + k, n - 1)] & 0x3F).astype(np.int64) for k in (1, 2, 3)]
-        first = text[lead].astype(np.int64)
-        code = np.where(two, (first & 31) << 6 | follow[0], np.where(three, (first & 15) << 12 | follow[0] << 6 | follow[1], (first & 7) << 18 | follow[0] << 12 | follow[1] << 6 | follow[2]))
+        first, *follow = [text[np.minimum(lead + k, n - 1)].astype(np.int64) & 0x3F for k in range(4)]
+        code = (first & 7) << 18 | follow[0] << 12 | follow[1] << 6 | follow[2]
+        code = np.where(two, (first & 31) << 6 | follow[0], np.where(three, (first & 15) << 12 | follow[0] << 6 | follow[1], code))
         own = self.classes[code]
         for k, some in ((0, slice(None)), (1, slice(None)), (2, ~two), (3, ~three)):
             kind[lead[some] + k] = own[some]
 
         edge = np.zeros(n + 3, bool)
         edge[at] = True
-        special = np.full(n, -1, np.int64) if self.special else None
-        for found in self._specials(text, at):
-            kind[found.start() : found.end()] = SPECIAL
-            edge[[found.start(), found.end()]] = True
-            special[found.start()] = self.special[found[0]]
-
-        starts = edge[:n].copy()
+        starts = edge[:n] | (kind == SPECIAL)
         starts[1:] |= kind[1:] != kind[:-1]
-        after = np.flatnonzero(starts[1:] & ~edge[1:n] & (kind[:-1] == SPACE) & (kind[1:] != SPACE)) + 1
-        space = text[after - 1] == 0x20
-        starts[after[space]] = False
-        last = after - 1
-        for _ in range(3):
-            last = last - ((text[last] & 0xC0) == 0x80)
-        starts[last] = True
+        if self.keeps_space:
+            after = np.flatnonzero(starts[1:] & ~edge[1:n] & (kind[:-1] == SPACE) & (kind[1:] != SPACE) & (kind[1:] != SPECIAL)) + 1
+            starts[after[text[after - 1] == 0x20]] = False
+            last = after - 1
+            for _ in range(3):
+                last = last - ((text[last] & 0xC0) == 0x80)
+            starts[last] = True
+        else:
+            starts |= (kind == NUMBER) & ((text & 0xC0) != 0x80)
 
         quote = np.flatnonzero((text == 0x27) & starts & ~edge[1 : n + 1])
         padded = np.append(text, np.zeros(2, np.uint8))
@@ -141,84 +153,24 @@ class BytePairs:
         beyond = np.concatenate([quote[short] + 2, quote[long] + 3])
         starts[beyond[beyond < n]] = True
         starts = np.flatnonzero(starts)
-        return starts, special[starts] if self.special else np.full(len(starts), -1)
-
-    def _specials(self, text: np.ndarray, at: np.ndarray) -> Iterator[re.Match[bytes]]:
-        """Special tokens within one text, the longest where several start."""
-        if self.special:
-            pattern = re.compile(b"|".join(re.escape(t) for t in sorted(self.special, key=len, reverse=True)))
-            data = text.tobytes()
-            if any(t in data for t in self.special):
-                for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
-                    yield from pattern.finditer(data, start, end)
-
-    def merge(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each word text[start:end], one after the other, and how many
-        each word has. All words take their next merge at the same time."""
-        length = ends - starts
-        symbol, word = self.byte_id[text[ragged(starts, length)]], np.repeat(np.arange(len(starts)), length)
-        long = length > LONG_WORD
-        done = [(np.full(len(ids), w), ids) for w in np.flatnonzero(long) for ids in [self._merge_long(symbol[word == w])]]
-        symbol, word = symbol[~long[word]], word[~long[word]]
-        while len(symbol):
-            rank = np.full(len(symbol), self.never, np.int32)
-            rank[:-1] = np.where(word[1:] == word[:-1], self._ranks(symbol[:-1], symbol[1:]), self.never)
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            least = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
-            whole = least == self.never
-            done.append((word[whole], symbol[whole]))
-            at = np.flatnonzero((rank == least) & ~whole)
-            # Of pairs that overlap, as in a a a, every other one merges.
-            run = np.diff(at, prepend=-2) != 1
-            place = np.arange(len(at))
-            at = at[(place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0]
-            symbol[at] = self.merged[rank[at]]
-            keep = ~whole
-            keep[at + 1] = False
-            symbol, word = symbol[keep], word[keep]
-        if not done:
-            return np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
-        owner, ids = (np.concatenate(column) for column in zip(*done))
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(starts))
-
-    def _merge_long(self, symbol: np.ndarray) -> np.ndarray:
-        """The same for one long word, with its pairs in a heap."""
-        ids, n = symbol.tolist(), len(symbol)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r, i, ids[i], ids[i + 1]) for i, r in enumerate(self._ranks(symbol[:-1], symbol[1:]).tolist()) if r < self.never]
-        heapq.heapify(heap)
-        while heap:
-            rank, i, a, b = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != a or j >= n or ids[j] != b:
-                continue
-            ids[i], ids[j], after[i] = int(self.merged[rank]), -1, after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for x, y in ((before[i], i), (i, after[i])):
-                if x >= 0 and y < n and (r := int(self._ranks(np.array([ids[x]]), np.array([ids[y]]))[0])) < self.never:
-                    heapq.heappush(heap, (r, x, ids[x], ids[y]))
-        return np.array([i for i in ids if i >= 0], np.int64)
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """When each pair merges, or ``never``."""
-        slot = self.pairs.find((left * self.size + right).astype(np.uint64))
-        return np.where(slot >= 0, self.rank[slot], self.never)
+        ends = np.append(starts[1:], n)
+        kept = slice(None) if self.keeps_space else kind[starts] != SPACE
+        return starts[kept], ends[kept]
 
     def encode(self, text: np.ndarray, at: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and where each text's ids start and the last's end."""
-        starts, special = self.words(text, at)
-        ends = np.append(starts[1:], len(text))
-        place = np.where(special < 0, lexicon.find(text, starts, ends), -1)
-        known, new = place >= 0, (place < 0) & (special < 0)
-        merged, count = self.merge(text, starts[new], ends[new])
+        """The ids of prepared texts, and where each text's ids start and the last's end."""
+        starts, ends = self.words(text, at)
+        special = text[starts] >= MARK
+        place = np.where(special, -1, lexicon.find(text, starts, ends))
+        known, new = place >= 0, (place < 0) & ~special
+        merged, count = self.merges(text, starts[new], ends[new])
         length = np.ones(len(starts), np.int64)
         length[known], length[new] = lexicon.arrays["id_count"][place[known]], count
         to = np.cumsum(length) - length
         ids = np.empty(int(length.sum()), np.int32)
         ids[ragged(to[known], length[known])] = lexicon.arrays["ids"][ragged(lexicon.arrays["id_start"][place[known]], length[known])]
         ids[ragged(to[new], count)] = merged
-        ids[to[special >= 0]] = special[special >= 0]
+        ids[to[special]] = np.array([*self.special.values(), 0])[text[starts[special]] - MARK]
         return ids, np.append(to, len(ids))[np.searchsorted(starts, at)]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
@@ -243,10 +195,10 @@ def frequent_words(docs: DataFrame, rules: BytePairs, one_in: int = ONE_IN) -> l
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in text_parts(batches, most=COUNTED_BYTES):
-            text, at = text_bytes(part)
-            starts, special = rules.words(text, at)
-            length = np.append(starts[1:], len(text)) - starts
-            fits = (special < 0) & (length <= LONGEST)
+            text, at = rules.prepare(part)
+            starts, ends = rules.words(text, at)
+            length = ends - starts
+            fits = (text[starts] < MARK) & (length <= LONGEST)
             offsets = np.concatenate([[0], np.cumsum(length[fits])]).astype(np.int32)
             letters = text[ragged(starts[fits], length[fits])]
             words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
@@ -270,7 +222,7 @@ def share_lexicon(docs: DataFrame, tokenizer: str, one_in: int = ONE_IN) -> str:
     words = frequent_words(docs, rules, one_in)
     length = np.array([len(w) for w in words], np.int64)
     end = np.cumsum(length)
-    ids, count = rules.merge(np.frombuffer(b"".join(words), np.uint8), end - length, end)
+    ids, count = rules.merges(np.frombuffer(b"".join(words), np.uint8), end - length, end)
     lexicon = Lexicon.build(words, ids=ids.astype(np.int32), id_start=np.cumsum(count) - count, id_count=count.astype(np.uint8))
     return share_file(docs.sparkSession, "lexicon", lexicon.to_bytes())
 
@@ -288,7 +240,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = mapped_lexicon(lexicon)
         for part, _ in text_parts(batches):
-            ids, at = rules.encode(*text_bytes(part), words)
+            ids, at = rules.encode(*rules.prepare(part), words)
             lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 

@@ -21,7 +21,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from copurchase.llm.batches import text_parts, use_small_batches
-from copurchase.llm.encoders import encoder, packed, read_tokenizer
+from copurchase.llm.byte_pairs import byte_pairs, mapped_lexicon, share_lexicon
+from copurchase.llm.lexicon import ragged
 from copurchase.sources.storage import shared_folder
 from copurchase.sources.tables import table
 
@@ -36,20 +37,24 @@ PATTERN_SIZE = 4
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Every document's ids and ``end_id``, cut after each ``capacity`` ids."""
-    content = read_tokenizer(tokenizer)
-    end = packed([end_id])
+    rules, lexicon = byte_pairs(tokenizer), share_lexicon(docs, tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(content, packed)
+        words = mapped_lexicon(lexicon)
         for part, _ in text_parts(batches):
-            rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = (encode(text) if text else b"") + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[start : start + 4 * capacity]
-                    rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)))
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            ids, at = rules.encode(*rules.prepare(part), words)
+            size = np.diff(at) + 1
+            own = np.full(int(size.sum()), end_id, "<u4")
+            end = np.cumsum(size)
+            own[ragged(end - size, size - 1)] = ids
+            count = -(-size // capacity)
+            doc = np.repeat(np.arange(len(size)), count)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+            start = piece * capacity
+            length = np.minimum(capacity, size[doc] - start)
+            first = (end - size)[doc] + start
+            sums = [zlib.crc32(own[a : a + n]) for a, n in zip(first.tolist(), length.tolist())]
+            columns = [part.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)

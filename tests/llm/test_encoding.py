@@ -6,13 +6,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from copurchase.llm.byte_pairs import byte_pairs, decode_ids, encode_texts, share_lexicon
 from copurchase.llm.lexicon import Lexicon
 
-PATH = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+FOLDER = os.environ["TOKENIZER_DIR"]
+PATH = f"{FOLDER}/byte_bpe_50k.json"
 PARTS = ["'s", "'t", "'re", "'ll", "'", " ", "  ", "\n", "\t", "\xa0", "　", "a", "é", "1", "23", "!", "--", "<|endoftext|>", "中文", "😀", "\x1c", "\x85", "aaa", " the", "ing", "'S", "é"]
 
 
@@ -44,15 +46,17 @@ def test_ids_that_spell_no_text_decode_as_in_the_library(spark):
     assert got == {i: library.decode(ids or [], skip_special_tokens=False) for i, ids in rows}
 
 
-def test_every_character_splits_as_in_the_library():
-    library, rules = Tokenizer.from_file(PATH), byte_pairs(PATH)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_splits_as_in_the_library(name):
+    path, rng = f"{FOLDER}/{name}", random.Random(5)
+    library, rules = Tokenizer.from_file(path), byte_pairs(path)
     texts = [f"x{chr(c)}y {chr(c)}1" for c in [*range(1, 0x3400), *range(0xA000, 0xABFF), *range(0xFE00, 0x10800), *range(0x1F300, 0x1F700)]]
-    data = [t.encode() for t in texts]
-    at = np.cumsum([0, *map(len, data)])
+    texts += ["".join(rng.choice([*PARTS, "ΟΔΟΣ", "İ", "É", "<|ENDOFTEXT|>", "<|startoftext|>"]) for _ in range(rng.randrange(40))) for _ in range(3000)]
     none = Lexicon.build([], ids=np.zeros(0, np.int32), id_start=np.zeros(0, np.int64), id_count=np.zeros(0, np.uint8))
-    ids, first = rules.encode(np.frombuffer(b"".join(data), np.uint8), at, none)
+    ids, first = rules.encode(*rules.prepare(pa.RecordBatch.from_pydict({"text": texts})), none)
     want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == want
+    wrong = [t for t, a, b, w in zip(texts, first[:-1], first[1:], want) if ids[a:b].tolist() != w]
+    assert not wrong, wrong[:5]
 
 
 def test_words_that_end_alike_share_states(tmp_path):
