@@ -34,6 +34,9 @@ GRAM = 32
 #: Bytes of text whose runs are packed together.
 PACK_BYTES = 16 << 20
 
+#: Ranges of tokens for each shuffle partition. A task holds one at a time.
+RANGES = 8
+
 PACKED = "part int, runs binary"
 
 
@@ -204,7 +207,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
     document; rows that repeat one hold the same text."""
     spark = docs.sparkSession
     use_small_batches(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     folder = new_folder(spark, "repeats")
     repeated_runs(texts, length, parts).write.parquet(folder)
