@@ -121,9 +121,9 @@ def link_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
             i, j = some[i], right[j]
             if inner and a == b:
                 i, j = i[i < j], j[i < j]
-            for first, within in own[:block]:  # an earlier block has this pair
-                new = ((turned[i, first] - turned[j, first]) ** 2).sum(1) > within
-                i, j = i[new], j[new]
+            for k, (first, within) in enumerate(own[: block + 1]):  # the first block that holds a pair has it
+                holds = ((turned[i, first] - turned[j, first]) ** 2).sum(1) <= within
+                i, j = i[holds == (k == block)], j[holds == (k == block)]
             alike = np.einsum("ij,ij->i", raw[i], raw[j]) / (norms[i] * norms[j]) >= least_cosine
             i, j = i[alike], j[alike]
             count += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
