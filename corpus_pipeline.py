@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from copurchase.llm.contamination import find_leaks
 from copurchase.llm.near_copies import near_copies
 from copurchase.llm.packing import pack
-from copurchase.llm.surrogates import replace_personal_data
+from copurchase.llm.surrogates import replace_personal_data, surrogate_key
 from copurchase.llm.toxicity import score_toxicity, training_labels
 from copurchase.sources.storage import new_folder
 from copurchase.sources.tables import table
@@ -29,9 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies. Rows that
+    repeat an id with the same text are one; other texts under one id stay."""
     kept = near_copies(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def replace_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
-    replaced = replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "corpus surrogates"))
+    replaced = replace_personal_data(docs, surrogate_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
