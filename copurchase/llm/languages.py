@@ -65,12 +65,17 @@ def learn_sequences(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(weights / weights.sum(axis=1, keepdims=True))
 
 
+#: What isn't text. Scripts and comments that nothing closes reach to the end, as in
+#: browsers, and a tag ends before the next one: no part of a page is read many times.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&\w+;"
+
+
 def page_evidence(pages: DataFrame, logs: np.ndarray) -> DataFrame:
     """page_id, host, domain, suffix, declared and belief: the text's share of
     likelihood for each language."""
     html = F.coalesce("html", F.lit(""))
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&\w+;", " ")
-    declared = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1))
+    text = F.regexp_replace(html, MARKUP, " ")
+    declared = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]+)""", 1))
     host, _ = host_and_path(F.col("url"))
     rows = pages.select(F.col("page_id").cast("long"), host.alias("host"), declared.alias("declared"), text.alias("text"))
 

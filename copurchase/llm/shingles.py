@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 #: White space that separates words: space, and tab to carriage return.
@@ -15,6 +17,10 @@ _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
+#: Longer words get a hash of their own: sums modulo 2 ** 64 can be made to agree
+#: for unlike strings of 1024 bytes and more.
+LONG_WORD = 512
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits of the result (splitmix64)."""
@@ -66,7 +72,10 @@ def shingle_sets(text: np.ndarray, at: np.ndarray, size: int = 5) -> list[np.nda
     first = np.searchsorted(owner, np.arange(n_texts + 1))
     if not len(starts):
         return [np.zeros(0, np.uint64)] * n_texts
-    word = byte_spans(_LOWER[text]).hashes(starts, ends)
+    lower = _LOWER[text]
+    word = byte_spans(lower).hashes(starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        word[k] = int.from_bytes(hashlib.blake2b(lower[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), "little")
     shingle = np.zeros(max(0, len(word) - size + 1), np.uint64)
     for place in range(size):
         shingle += word[place : place + len(shingle)] * _PLACE[place]
