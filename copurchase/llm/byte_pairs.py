@@ -81,7 +81,8 @@ class BytePairs:
             raise ValueError("not a tokenizer of a known kind")
         self.classes = character_classes(Tokenizer.from_str(content).pre_tokenizer.pre_tokenize_str, self.keeps_space)
         self.newer = {} if self.keeps_space else newer_forms(Tokenizer.from_str(content).normalizer.normalize_str)
-        self.is_newer = re.compile("[" + "".join(map(chr, self.newer)) + "]" if self.newer else r"(?!)")
+        # No text has one of them without a byte from this on.
+        self.newer_lead = min((chr(c).encode()[0] for c in self.newer), default=256)
         self.merges, ids, byte = Merges(model), model["vocab"], byte_of()
         self.special = {t["content"]: t["id"] for t in sorted(added, key=lambda t: -len(t["content"]))}
         self.mark = {token: bytes([MARK + k]) for k, token in enumerate(self.special)}
@@ -99,17 +100,18 @@ class BytePairs:
         data = text.tobytes()
         if self.keeps_space and not any(token.encode() in data for token in self.special):
             return text, at
+        newer = bool((text >= self.newer_lead).any())
         marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else re.compile(r"(?!)")
-        texts = [b"".join(self.mark.get(piece) or self._normal(piece) for piece in marks.split(t or "")) for t in part.column("text").to_pylist()]
+        texts = [b"".join(self.mark.get(piece) or self._normal(piece, newer) for piece in marks.split(t or "")) for t in part.column("text").to_pylist()]
         return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
-    def _normal(self, text: str) -> bytes:
+    def _normal(self, text: str, newer: bool) -> bytes:
         if self.keeps_space:
             return text.encode()
         if not text.isascii():
             # A sigma has no other form at the end of a word, unlike in Python.
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-            text = text.translate(self.newer) if self.is_newer.search(text) else text
+            text = text.translate(self.newer) if newer else text
         return text.lower().encode()
 
     def words(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
