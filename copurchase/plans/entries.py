@@ -136,8 +136,8 @@ def request_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_K
     ``request_id, rank, item_a, item_b, cnt``.
 
     Prompts are reduced to distinct valid texts, each text is answered once
-    from the Pairs counts (both sides of every pair, semi-joined to the
-    texts), and the answers are joined back to the prompts. The answer table
+    from the Pairs counts (ranked before they meet the texts, so that each task
+    hands on ``k`` rows of an item at most), and the answers are joined back to the prompts. The answer table
     holds at most ``k`` rows per distinct text; it is broadcast to the prompt
     log when its size allows, so the most requested item does not gather its
     prompts in one task."""
@@ -150,8 +150,8 @@ def request_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_K
     counts = pair_counts(_bags(spark, tables_dir), (PAIRS,))
     sides = counts.select(
         "item_a", "item_b", "cnt", F.explode(F.array_distinct(F.array("item_a", "item_b"))).alias("item")
-    ).join(texts, "item", "left_semi")
-    answers = rank_top(sides, k, [F.desc("cnt"), "item_a", "item_b"], partition=["item"]).checkpoint()
+    )
+    answers = rank_top(sides, k, [F.desc("cnt"), "item_a", "item_b"], partition=["item"]).join(texts, "item", "left_semi").checkpoint()
     if answers.count() <= MAX_BROADCAST_ANSWERS:
         answers = F.broadcast(answers)
     return requests.select("request_id", "item").join(answers, "item").select("request_id", "rank", "item_a", "item_b", "cnt")
