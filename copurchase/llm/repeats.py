@@ -10,7 +10,9 @@ ranges, one for each task, which never part equal tokens.
    first exchange of fingerprints finds the tokens that occur in several runs;
    most of a corpus ends here. Equal runs are repeated as a whole.
 2. The other runs' texts are sent to their range. There their suffixes are sorted
-   by token and content, and neighbours in that order are compared.
+   by token and content, and neighbours in that order are compared. A token with
+   more suffixes than a task should hold is split further: its suffixes are dealt
+   by a fingerprint of their content.
 3. Repeated suffixes become spans of bytes, which are cut out of the texts."""
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from copurchase.llm.batches import text_bytes, text_parts, use_small_batches
+from copurchase.llm.batches import PART_BYTES, text_bytes, text_parts, use_small_batches
 from copurchase.llm.shingles import byte_spans
 from copurchase.sources.storage import new_folder
 from copurchase.sources.tables import table
@@ -37,6 +39,10 @@ PACK_BYTES = 16 << 20
 #: Ranges of tokens for each shuffle partition. A task holds one at a time.
 RANGES = 8
 
+#: Suffixes of one token that are compared in one task. Beyond it they are dealt
+#: by content; the result is the same.
+CROWD = 1 << 21
+
 PACKED = "part int, runs binary"
 
 
@@ -93,15 +99,15 @@ def tied(token: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, size[group] > 1, mixed[group]
 
 
-def answers(doc: np.ndarray, start: np.ndarray, end: np.ndarray, look: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(end), pa.array(look)], ["doc_id", "first", "last", "look"])
+def answers(token: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray, look: np.ndarray) -> pa.Table:
+    return pa.table([token.view(np.int64), doc, start, end, look], ["token", "doc_id", "first", "last", "look"])
 
 
-ANSWERS = "doc_id long, first long, last long, look boolean"
+ANSWERS = "token long, doc_id long, first long, last long, look boolean"
 
 
 def repeated_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
-    """Runs whose token occurs in several runs (doc_id, first, last suffix), and
+    """Runs whose token occurs in several runs (token, doc_id, first, last suffix), and
     whether to look at their suffixes one by one (else all are repeated).
 
     Runs that meet within a pack of texts are answered there, and one of them is
@@ -127,7 +133,7 @@ def repeated_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
         first, several, mixed = tied(token, content)
         look = mixed | (inner > 0)
         known = several | look
-        rows = [(-1, b"".join(c[known].astype(np.int64).tobytes() for c in (doc, start, end, look)))]
+        rows = [(-1, b"".join(c[known].astype(token.dtype).tobytes() for c in (token, doc, start, end, look)))]
         part = ((token >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         edges = np.searchsorted(part, np.arange(parts + 1))
         for k in np.flatnonzero(np.diff(edges)):
@@ -138,23 +144,61 @@ def repeated_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
     def meet(rows: pa.Table) -> pa.Table:
         blobs = [np.frombuffer(b, np.int64) for b in rows.column("runs").to_pylist()]
         if rows.column("part")[0].as_py() < 0:
-            doc, start, end, look = (np.concatenate(c) for c in zip(*(b.reshape(4, -1) for b in blobs)))
-            return pa.Table.from_batches([answers(doc, start, end, look > 0)])
+            token, doc, start, end, look = (np.concatenate(c) for c in zip(*(b.reshape(5, -1) for b in blobs)))
+            return answers(token, doc, start, end, look > 0)
         token, content, doc, start, end = (np.concatenate(c) for c in zip(*(b.reshape(5, -1) for b in blobs)))
         order = np.lexsort((content, token))
         token, content, doc, start, end = (c[order] for c in (token, content, doc, start, end))
         _, several, mixed = tied(token, content)
-        return pa.Table.from_batches([answers(doc[several], start[several], end[several], mixed[several])])
+        return answers(*(c[several] for c in (token, doc, start, end, mixed)))
 
     sent = texts.mapInArrow(packs, PACKED)
     spread = F.when(F.col("part") < 0, F.pmod(F.xxhash64("runs"), F.lit(parts))).otherwise(F.col("part"))
     return sent.groupBy(spread, F.col("part") < 0).applyInArrow(meet, ANSWERS)
 
 
-def repeated_suffixes(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that hold any of the runs, with lists of where these start and end."""
+    return texts.join(runs.groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")), "doc_id")
+
+
+def repeated_suffixes(texts: DataFrame, runs: DataFrame, length: int, crowd: int) -> DataFrame:
     """Among the runs to look at, the suffixes (doc_id, first to last) whose first
     ``length`` bytes also start elsewhere."""
-    places = runs.filter("look").distinct().groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    look = runs.filter("look").distinct()
+    crowded = look.groupBy("token").agg(F.sum(F.col("last") - F.col("first") + 1).alias("n")).filter(F.col("n") > crowd)
+    apart = suffixes_by_content(with_runs(texts, look.join(crowded, "token", "left_semi")), length)
+    return suffixes_by_token(with_runs(texts, look.join(crowded, "token", "left_anti")), length).unionAll(apart)
+
+
+def suffixes_by_content(texts: DataFrame, length: int) -> DataFrame:
+    """:func:`repeated_suffixes` of the texts' runs, each suffix dealt by a
+    fingerprint of its content. Equal ones are merged before they are sent."""
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _ in text_parts(batches):
+            text, at = text_bytes(part)
+            spans = byte_spans(text)
+            for doc, base, stop, first, last in zip(part.column("doc_id").to_pylist(), at, at[1:], part.column("first").to_pylist(), part.column("last").to_pylist()):
+                for a, b in zip(first, last):
+                    if base + b + length > stop:  # a row that repeats the id of a longer text
+                        continue
+                    for start in range(a, b + 1, PART_BYTES):
+                        place = np.arange(start, min(b + 1, start + PART_BYTES))
+                        content = spans.hashes(base + place, base + place + length).view(np.int64)
+                        same = np.full(len(place), doc), np.full(len(place), a)
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (content, *same, place)], ["content", "doc_id", "run", "place"])
+
+    found = texts.mapInArrow(suffixes, "content long, doc_id long, run long, place long")
+    where = F.struct("doc_id", "place")
+    again = found.groupBy("content").agg(F.min(where).alias("a"), F.max(where).alias("b")).filter("a != b").select("content")
+    in_run = Window.partitionBy("doc_id", "run").orderBy("place")
+    stretch = found.join(again, "content", "left_semi").withColumn("stretch", F.col("place") - F.dense_rank().over(in_run))
+    return stretch.groupBy("doc_id", "run", "stretch").agg(F.min("place").alias("first"), F.max("place").alias("last")).select("doc_id", "first", "last")
+
+
+def suffixes_by_token(texts: DataFrame, length: int) -> DataFrame:
+    """:func:`repeated_suffixes` of the texts' runs, those of a token compared in one task."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in text_parts(batches):
@@ -190,11 +234,11 @@ def repeated_suffixes(texts: DataFrame, runs: DataFrame, length: int) -> DataFra
         ends = found[np.append(np.flatnonzero(cut)[1:], len(found)) - 1] if len(found) else found
         return pa.table([doc[run[starts]], first[run[starts]] + place[starts], first[run[ends]] + place[ends]], ["doc_id", "first", "last"])
 
-    sent = texts.join(places, "doc_id").mapInArrow(contents, "token long, doc_id long, first long, content binary").dropDuplicates(["doc_id", "first", "content"])
+    sent = texts.mapInArrow(contents, "token long, doc_id long, first long, content binary").dropDuplicates(["doc_id", "first", "content"])
     return sent.groupBy("token").applyInArrow(compare, "doc_id long, first long, last long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False, crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts
     anywhere else in the corpus, the same document included.
 
@@ -204,7 +248,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
     of bytes) and kept_sha256, and with ``keep_text`` also what is left as kept, in
     bytes, since a cut may fall within a character. Null and empty texts have
     nothing to remove. An empty table gives an empty result. doc_id must name one
-    document; rows that repeat one hold the same text."""
+    document; rows that repeat one hold the same text. ``crowd`` bounds a task's
+    work (see :data:`CROWD`), not the result."""
     spark = docs.sparkSession
     use_small_batches(spark)
     parts = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -212,7 +257,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
     folder = new_folder(spark, "repeats")
     repeated_runs(texts, length, parts).write.parquet(folder)
     runs = spark.read.parquet(folder)
-    found = runs.filter(~F.col("look")).select("doc_id", "first", "last").unionAll(repeated_suffixes(texts, runs, length))
+    found = runs.filter(~F.col("look")).select("doc_id", "first", "last").unionAll(repeated_suffixes(texts, runs, length, crowd))
     places = found.distinct().groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
