@@ -10,6 +10,7 @@ from copurchase.functions.dates import utc_month
 from copurchase.operators import advice, associations
 from copurchase.operators.cooccurrence import PAIRS, pair_counts
 from copurchase.operators.recommend import top_related_batch
+from copurchase.operators.trees import strongest_tree
 from copurchase.plans.entries import ENTRY_BOTH_COUNTS_SQL, ENTRY_MULTIPLICITIES_SQL, TOP_K, TOP_RELATED_BATCH_SQL
 from copurchase.sources.entries import entry_bags
 from copurchase.sources.storage import stored
@@ -51,6 +52,18 @@ def monthly_advice_backtest(spark: SparkSession, tables_dir: str, k: int = TOP_K
     return advice.monthly_backtest(stored(bags.drop("order_id"), "bags"), k)
 
 
+def catalogue_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue as a tree of its strongest associations: cut it at any
+    strength to get groups of items for shelves and category pages. A pair's
+    strength is the share of the orders with either item that hold both."""
+    bags = _bags(spark, tables_dir)
+    one = stored(associations.item_orders(bags.select(F.col("bag.item").alias("items"))), "item-orders")
+    pairs = pair_counts(bags, ("baskets",)).withColumnRenamed("cnt", "n_orders")
+    for side in "ab":
+        pairs = pairs.join(one.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}")), f"item_{side}")
+    return strongest_tree(pairs.withColumn("strength", F.col("n_orders") / (F.col("n_a") + F.col("n_b") - F.col("n_orders"))))
+
+
 # Check SQL (DuckDB) over the same tables.
 LIFT_REPORT_SQL = f"""
 WITH m AS ({ENTRY_MULTIPLICITIES_SQL}), one AS (SELECT item, count(*) AS n FROM m GROUP BY item),

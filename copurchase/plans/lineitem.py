@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from copurchase.functions.items import item_from_key
 from copurchase.operators.cooccurrence import PAIRS, STRIPES, pair_counts, pairs_holding
-from copurchase.operators.recommend import related_report, top_related, top_related_batch
+from copurchase.operators.numbering import numbered
+from copurchase.operators.recommend import rank_top, related_report, top_related, top_related_batch
 from copurchase.sources.entries import (
     bags_from_multiplicities,
     item_multiplicities,
@@ -18,7 +19,7 @@ from copurchase.sources.entries import (
     part_key_of,
     repeated_item_baskets,
 )
-from copurchase.sources.storage import shared_folder
+from copurchase.sources.storage import shared_folder, stored
 from copurchase.sources.tables import table
 
 FLAGSHIP_ITEM = "item42"
@@ -73,6 +74,23 @@ def lineitem_related_report(spark: SparkSession, tables_dir: str, item: str = FL
     )
 
 
+def next_order_advice(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """For every part, the ``k`` others that customers most often buy in the
+    order after one that holds it: ``item, rank, other, cnt``.
+
+    A customer's orders are numbered over range partitions, so one who places
+    very many of them doesn't fill a task."""
+    items = stored(lineitem_lines(table(spark, tables_dir, "lineitem")).where("basket_id IS NOT NULL").distinct(), "order-items")
+    orders = table(spark, tables_dir, "orders").select(F.col("o_orderkey").alias("basket_id"), "o_custkey", "o_orderdate")
+    orders = orders.dropna().distinct().join(items, "basket_id", "left_semi")
+    placed = numbered(orders, ["o_orderdate", "basket_id"], within=["o_custkey"], name="place")
+    after = placed.select("o_custkey", (F.col("place") - 1).alias("place"), F.col("basket_id").alias("next_id"))
+    follows = placed.join(after, ["o_custkey", "place"]).select("basket_id", "next_id")
+    bought = follows.join(items, "basket_id").join(items.select(F.col("basket_id").alias("next_id"), F.col("item").alias("other")), "next_id")
+    counts = bought.where("item != other").groupBy("item", "other").agg(F.count("*").alias("cnt"))
+    return rank_top(counts, k, [F.desc("cnt"), "other"], partition=["item"]).select("item", "rank", "other", "cnt")
+
+
 # Check SQL (DuckDB): a relational self-join on the order key.
 LINEITEM_MULTIPLICITIES_SQL = """
 SELECT l_orderkey AS basket_id, 'item' || CAST(l_partkey AS VARCHAR) AS item, count(*) AS m
@@ -111,3 +129,13 @@ LINEITEM_DUPLICATE_BASKETS_SQL = f"""
 SELECT basket_id, CAST(sum(m) AS BIGINT) AS n_items, CAST(count(*) AS BIGINT) AS n_distinct
 FROM ({LINEITEM_MULTIPLICITIES_SQL}) GROUP BY basket_id HAVING sum(m) > count(*)
 """
+NEXT_ORDER_ADVICE_SQL = f"""
+WITH m AS ({LINEITEM_MULTIPLICITIES_SQL}),
+placed AS (
+  SELECT o_orderkey AS basket_id, lead(o_orderkey) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS next_id
+  FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL AND o_orderkey IN (SELECT basket_id FROM m)
+)
+SELECT a.item, row_number() OVER (PARTITION BY a.item ORDER BY count(*) DESC, b.item) AS rank, b.item AS other, count(*) AS cnt
+FROM placed JOIN m a USING (basket_id) JOIN m b ON b.basket_id = next_id WHERE a.item <> b.item
+GROUP BY a.item, b.item QUALIFY rank <= 10
+"""

@@ -9,27 +9,23 @@
   late line replaces its order's old contribution by the new one.
 
 All of them publish through :class:`~copurchase.streaming.state.CountStore`,
-whose versions commit totals and progress together. Streaming batches are
+whose versions commit counts and progress together. Streaming batches are
 idempotent by batch id: a batch the engine replays after a restart finds its
 version already committed and does nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from copurchase.operators.cooccurrence import PAIRS, expand_pairs, pair_counts, pairs_holding
+from copurchase.operators.cooccurrence import PAIRS, pair_counts, pairs_holding
 from copurchase.sources import storage
 from copurchase.sources.entries import bags_from_multiplicities, item_multiplicities
 from copurchase.sources.order_log import log_bags
 from copurchase.streaming.state import CountStore
 
-DAY_MICROS = 86_400_000_000
-
 
 class ResumableLogCounts:
     """Running counts over order-log files under one counting rule.
@@ -44,27 +40,24 @@ class ResumableLogCounts:
 
     def process(self, batch: DataFrame) -> bool:
         """Count the files of ``batch`` (order-log rows ``file, line_no,
-        value`` holding whole files) not counted before; upsert their counts
+        value`` holding whole files) not counted before; add their counts
         and record the files in one commit. Returns False when every file
         was already counted."""
-        base = self.store.latest()
-        counted = self.store.marks(base).select(F.col("mark").alias("file"))
+        counted = self.store.marks().select(F.col("mark").alias("file"))
         fresh = batch.join(counted, "file", "left_anti")
         new_files = fresh.select("file").distinct()
         if new_files.isEmpty():
             return False
         delta = pair_counts(log_bags(fresh, "line_no"), (self.rule,))
-        marks = counted.unionByName(new_files).select(F.col("file").alias("mark"))
-        self.store.upsert((base or 0) + 1, delta, marks, base)
+        self.store.commit((self.store.latest() or 0) + 1, delta, new_files.select(F.col("file").alias("mark")))
         return True
 
     def totals(self) -> DataFrame:
         return self.store.totals()
 
 
-def _already_done(store: CountStore, batch_id: int) -> tuple[bool, int | None]:
-    base = store.latest()
-    return (base is not None and base >= batch_id + 1), base
+def _commit_batch(store: CountStore, batch_id: int, delta: DataFrame) -> None:
+    store.commit(batch_id + 1, delta, store.spark.range(1).select(F.lit(str(batch_id)).alias("mark")))
 
 
 def start_log_count_stream(
@@ -77,107 +70,57 @@ def start_log_count_stream(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         store = CountStore(spark, state_folder)
-        done, base = _already_done(store, batch_id)
-        if done:
-            return
-        delta = pair_counts(log_bags(batch, "line_no"), (rule,))
-        marks = spark.range(1).select(F.lit(str(batch_id)).alias("mark"))
-        store.upsert(batch_id + 1, delta, marks, base)
+        if (store.latest() or 0) <= batch_id:
+            _commit_batch(store, batch_id, pair_counts(log_bags(batch, "line_no"), (rule,)))
 
     writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
-def _entry_delta(seen: DataFrame, fresh: DataFrame, rules: Sequence[str], item: str | None, keys: Sequence[str]) -> DataFrame:
-    """Change of the counts when ``fresh`` lines join the orders of ``seen``:
-    counts over the affected orders' new bags minus those over their old
-    bags. ``keys`` are extra per-order key columns (such as the day)."""
+def _entry_delta(seen: DataFrame, fresh: DataFrame, item: str | None) -> DataFrame:
+    """Change of the Pairs counts when ``fresh`` lines join the orders of ``seen``:
+    counts over the affected orders' new bags minus those over their old bags."""
     affected = fresh.select("order_id").distinct()
     old = seen.join(affected, "order_id", "left_semi")
-    both = old.unionByName(fresh)
 
     def counts(lines: DataFrame) -> DataFrame:
-        if keys:
-            mult = lines.groupBy("order_id", *keys, "item").agg(F.count("*").cast("bigint").alias("m"))
-            bags = mult.groupBy("order_id", *keys).agg(F.array_sort(F.collect_list(F.struct("item", "m"))).alias("bag"))
-            expanded = expand_pairs(bags, keys, rules)
-            return expanded.groupBy(*keys, "item_a", "item_b").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         bags = bags_from_multiplicities(item_multiplicities(lines, "order_id"), "order_id")
-        return pairs_holding(bags, item, rules) if item is not None else pair_counts(bags, rules)
+        return pair_counts(bags) if item is None else pairs_holding(bags, item)
 
-    new = counts(both)
-    old_counts = counts(old).select(*keys, "item_a", "item_b", (-F.col("cnt")).alias("cnt"))
-    return new.unionByName(old_counts)
+    return counts(old.unionByName(fresh)).unionByName(counts(old).withColumn("cnt", -F.col("cnt")))
 
 
 def start_entry_count_stream(
-    rows: DataFrame,
-    state_folder: str,
-    checkpoint: str,
-    item: str | None = None,
-    lateness_days: int | None = None,
-    trigger_once: bool = True,
+    rows: DataFrame, state_folder: str, checkpoint: str, item: str | None = None, trigger_once: bool = True
 ) -> StreamingQuery:
     """Keep Pairs counts of a stream of order lines (``entry_id, order_id,
-    item, ordered_at, loaded_at``) in ``state_folder``.
+    item``) in ``state_folder``, however late a line comes.
 
     Each batch drops unusable rows and entries already seen, stores its new
-    lines under ``<state>/entries/batch=<id>`` and upserts the change of its
+    lines under ``<state>/entries/batch=<id>`` and commits the change of its
     orders' contributions, so a late line revises the counts it affects.
-    With ``item`` only pairs holding that item are kept. With
-    ``lateness_days`` counts are per UTC day of ``ordered_at`` and a line
-    loaded more than that many days after the end of its order's day is
-    dropped and listed under ``<state>/late/batch=<id>``."""
+    With ``item`` only pairs holding that item are kept."""
     spark = rows.sparkSession
-    keys = ["day"] if lateness_days is not None else []
-    key_types = ["date", "string", "string"] if keys else None
-    entries_root = f"{state_folder}/entries"
-    versions = f"{state_folder}/totals"
+    root = f"{state_folder}/entries"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        store = CountStore(spark, versions, [*keys, "item_a", "item_b"], key_types)
-        done, base = _already_done(store, batch_id)
-        if done:
+        store = CountStore(spark, f"{state_folder}/totals")
+        if (store.latest() or 0) > batch_id:
             return
         usable = batch.where(F.col("order_id").isNotNull() & F.col("item").isNotNull()).dropDuplicates(["entry_id"])
-        if lateness_days is not None:
-            day = F.date_from_unix_date(F.floor(F.unix_micros("ordered_at") / DAY_MICROS).cast("int"))
-            usable = usable.withColumn("day", day)
-            deadline = (F.unix_date("day") + 1 + lateness_days).cast("bigint") * DAY_MICROS
-            on_time = F.unix_micros("loaded_at") <= deadline
-            usable.where(~on_time).select("entry_id", "order_id", "item", "ordered_at", "loaded_at").write.mode(
-                "overwrite"
-            ).parquet(f"{state_folder}/late/batch={batch_id}")
-            usable = usable.where(on_time)
-        cols = ["entry_id", "order_id", "item", *keys]
-        seen_batches = [
-            n for n in storage.list_names(spark, entries_root)
-            if n.startswith("batch=") and base is not None and int(n[6:]) <= base - 1
-        ]
-        if seen_batches:
-            seen = spark.read.parquet(*[f"{entries_root}/{n}" for n in seen_batches]).select(*cols)
-        else:
-            seen = spark.createDataFrame([], usable.select(*cols).schema)
-        fresh = usable.select(*cols).join(seen.select("entry_id"), "entry_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{entries_root}/batch={batch_id}")
-        fresh = spark.read.parquet(f"{entries_root}/batch={batch_id}")
-        delta = _entry_delta(seen, fresh, (PAIRS,), item, keys)
-        marks = spark.range(1).select(F.lit(str(batch_id)).alias("mark"))
-        store.upsert(batch_id + 1, delta, marks, base)
+        usable = usable.select("entry_id", "order_id", "item")
+        earlier = [n for n in storage.list_names(spark, root) if n.startswith("batch=") and int(n[6:]) < batch_id]
+        seen = spark.read.schema(usable.schema).parquet(*[f"{root}/{n}" for n in earlier]) if earlier else spark.createDataFrame([], usable.schema)
+        written = f"{root}/batch={batch_id}"
+        usable.join(seen.select("entry_id"), "entry_id", "left_anti").write.mode("overwrite").parquet(written)
+        _commit_batch(store, batch_id, _entry_delta(seen, spark.read.schema(usable.schema).parquet(written), item))
 
     writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
-def entry_stream_totals(spark: SparkSession, state_folder: str, windowed: bool = False) -> DataFrame:
+def entry_stream_totals(spark: SparkSession, state_folder: str) -> DataFrame:
     """The published counts of an entry stream."""
-    keys = ["day", "item_a", "item_b"] if windowed else ["item_a", "item_b"]
-    types = ["date", "string", "string"] if windowed else None
-    return CountStore(spark, f"{state_folder}/totals", keys, types).totals()
-
-
-def late_lines(spark: SparkSession, state_folder: str) -> DataFrame:
-    """Lines a windowed entry stream dropped as too late."""
-    return spark.read.parquet(f"{state_folder}/late")
+    return CountStore(spark, f"{state_folder}/totals").totals()

@@ -1,17 +1,19 @@
-"""A versioned pair-count table that commits totals and progress together.
+"""A log of pair counts that commits counts and progress together.
 
 Each version is one Parquet dataset written by one Spark job, partitioned by
-``kind``: ``kind=total`` rows hold the running counts (``key`` columns plus
-``cnt``) and ``kind=mark`` rows record progress (the files or the stream
-batch already counted). Spark's output committer publishes a job's files and
-its ``_SUCCESS`` marker only when every task has finished, so a version is
-either complete or ignored: after a crash the next run starts from the last
-version with ``_SUCCESS`` and, because marks travel with the totals, skips
-exactly the work those totals already contain.
-
-Merging a batch is an upsert: the old totals and the batch's counts are
-summed per key (new keys are inserted, none ever removed) and written as the
-next version. Old versions are left in place for readers still using them.
+``kind``: ``kind=total`` rows hold counts (``key`` columns plus ``cnt``) and
+``kind=mark`` rows record progress (the files or the stream batch already
+counted). Spark's output committer publishes a job's files and its ``_SUCCESS``
+marker only when every task has finished, so a version is either complete or
+ignored: after a crash the next run starts from the last version with
+``_SUCCESS`` and, because marks travel with the counts, skips exactly the work
+those counts already contain.
+
+A version holds what its batch added, so a small batch writes little. Every
+:data:`FANOUT`-th version also takes in the ones before it, every
+``FANOUT ** 2``-th those of a longer stretch, and so on. The totals are thus the
+sum of a few versions, and a row is written again only as often as the log grows
+:data:`FANOUT`-fold. Old versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -26,16 +28,27 @@ from copurchase.sources import storage
 
 VERSION_PREFIX = "v="
 
+#: Versions that are merged into one at a time.
+FANOUT = 8
+
+
+def versions_in(version: int) -> int:
+    """How many versions, itself included, a version sums up."""
+    n = 1
+    while version % (n * FANOUT) == 0:
+        n *= FANOUT
+    return n
+
 
 class CountStore:
-    """Running totals keyed by ``keys`` with progress marks, under ``folder``."""
+    """Running counts keyed by ``keys`` with progress marks, under ``folder``.
+    Versions are numbered from 1."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ("item_a", "item_b"), key_types: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ("item_a", "item_b")):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
-        types = list(key_types) if key_types else ["string"] * len(self.keys)
-        fields = [T.StructField(k, T._parse_datatype_string(t)) for k, t in zip(self.keys, types)]
+        fields = [T.StructField(k, T.StringType()) for k in self.keys]
         self.schema = T.StructType(
             fields + [T.StructField("cnt", T.LongType()), T.StructField("mark", T.StringType()), T.StructField("kind", T.StringType())]
         )
@@ -43,40 +56,51 @@ class CountStore:
     def _version_dir(self, version: int) -> str:
         return f"{self.folder}/{VERSION_PREFIX}{version:012d}"
 
+    def _committed(self, below: int | None = None):
+        """Numbers of the committed versions, newest first."""
+        for name in reversed(storage.list_names(self.spark, self.folder)):
+            if name.startswith(VERSION_PREFIX):
+                version = int(name[len(VERSION_PREFIX):])
+                if (below is None or version < below) and storage.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+                    yield version
+
     def latest(self) -> int | None:
         """The newest committed version number, or None."""
-        found = []
-        for name in storage.list_names(self.spark, self.folder):
-            if name.startswith(VERSION_PREFIX) and storage.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                found.append(int(name[len(VERSION_PREFIX):]))
-        return max(found) if found else None
-
-    def _rows(self, version: int | None) -> DataFrame:
-        if version is None:
+        return next(self._committed(), None)
+
+    def parts(self, below: int | None = None, above: int = 0) -> list[int]:
+        """The versions that add up to all committed ones between two numbers."""
+        found: list[int] = []
+        for version in self._committed(below):
+            if version <= above:
+                break
+            if not found or version <= found[-1] - versions_in(found[-1]):
+                found.append(version)
+        return found
+
+    def _rows(self, versions: list[int]) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_dir(version))
-
-    def totals(self, version: int | None = None) -> DataFrame:
-        """Totals of ``version`` (default: the latest): keys and ``cnt``."""
-        version = self.latest() if version is None else version
-        return self._rows(version).where(F.col("kind") == "total").select(*self.keys, "cnt")
-
-    def marks(self, version: int | None = None) -> DataFrame:
-        """Progress marks of ``version`` (default: the latest): ``mark``."""
-        version = self.latest() if version is None else version
-        return self._rows(version).where(F.col("kind") == "mark").select("mark")
-
-    def commit(self, version: int, totals: DataFrame, marks: DataFrame) -> None:
-        """Write ``totals`` and ``marks`` as ``version`` in one job."""
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields[: len(self.keys)]]
-        rows = totals.select(*self.keys, F.col("cnt").cast("bigint"), F.lit(None).cast("string").alias("mark"), F.lit("total").alias("kind")).unionByName(
-            marks.select(*nulls, F.lit(None).cast("bigint").alias("cnt"), F.col("mark").cast("string"), F.lit("mark").alias("kind"))
-        )
+        return self.spark.read.option("basePath", self.folder).schema(self.schema).parquet(*map(self._version_dir, versions))
+
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+    def totals(self) -> DataFrame:
+        """The counts of all versions together: keys and ``cnt``."""
+        return self._sums(self._rows(self.parts()).where(F.col("kind") == "total"))
+
+    def marks(self) -> DataFrame:
+        """The progress marks of all versions: ``mark``."""
+        return self._rows(self.parts()).where(F.col("kind") == "mark").select("mark")
+
+    def commit(self, version: int, delta: DataFrame, marks: DataFrame) -> None:
+        """Add ``delta`` (keys, ``cnt``) and ``marks`` as ``version`` in one job.
+        Pairs whose change is zero are left out."""
+        earlier = self._rows(self.parts(version, version - versions_in(version)))
+        counts = delta.select(*self.keys, F.col("cnt").cast("bigint"))
+        counts = counts.unionByName(earlier.where(F.col("kind") == "total").select(*self.keys, "cnt"))
+        counts = self._sums(counts).where(F.col("cnt") != 0)
+        marks = marks.select(F.col("mark").cast("string")).unionByName(earlier.where(F.col("kind") == "mark").select("mark"))
+        rows = counts.withColumn("kind", F.lit("total")).unionByName(marks.withColumn("kind", F.lit("mark")), allowMissingColumns=True)
         rows.write.mode("overwrite").partitionBy("kind").parquet(self._version_dir(version))
-
-    def upsert(self, version: int, delta: DataFrame, marks: DataFrame, base: int | None = None) -> None:
-        """Add ``delta`` (keys, ``cnt``) to the totals of ``base`` and commit
-        the sums as ``version`` together with ``marks``."""
-        merged = self.totals(base).unionByName(delta.select(*self.keys, F.col("cnt").cast("bigint")))
-        summed = merged.groupBy(*self.keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        self.commit(version, summed, marks)

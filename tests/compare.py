@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("order_log", "order_entries", "pair_count_files", "item_requests", "log_uploads", "lineitem", "part")
+TABLES = ("order_log", "order_entries", "pair_count_files", "item_requests", "log_uploads", "lineitem", "part", "orders")
 
 
 def _norm(v):

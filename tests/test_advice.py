@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from copurchase.operators import advice, associations
 from copurchase.operators.numbering import numbered
 from copurchase.plans import advice as plans
+from copurchase.plans import entries
 from tests.compare import duck_rows
 
 
@@ -92,3 +94,25 @@ def test_a_month_is_judged_by_earlier_months_only(spark):
     got = {(str(r["month"]), r["rank"]): (r.n_prompts, r.n_hits) for r in advice.monthly_backtest(bags).collect()}
     # February knows a-b only: its orders ask about a twice, c has no partner yet.
     assert got == {(months[1], 1): (2, 0), (months[2], 1): (2, 2), (months[2], 2): (1, 0)}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_catalogue_tree_takes_pairs_by_strength(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    baskets = [set(r["items"]) for r in entries.baskets_from_entries(spark, tables).collect()]
+    one = Counter(i for b in baskets for i in b)
+    both = Counter(p for b in baskets for p in combinations(sorted(b), 2))
+    pairs = sorted((-Fraction(n, one[a] + one[b] - n), a, b, n) for (a, b), n in both.items())
+    group = {i: i for i in one}
+
+    def top(i):
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    want = set()
+    for s, a, b, n in pairs:
+        if top(a) != top(b):
+            group[top(a)] = top(b)
+            want.add((a, b, n, float(-s)))
+    assert {tuple(r) for r in plans.catalogue_tree(spark, tables).collect()} == want

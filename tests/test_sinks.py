@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from copurchase.operators.cooccurrence import PAIRS, pair_counts
 from copurchase.plans.exports import export_order_log_to, read_order_log_baskets
-from copurchase.plans.order_log import parse_order_log_folder, read_published_counts, run_pairs_job, run_stripes_job
+from copurchase.plans.order_log import (
+    STRIPES_JOB_SQL,
+    clean_order_log,
+    parse_order_log_folder,
+    read_published_counts,
+    run_pairs_job,
+    run_stripes_job,
+    stripes_job_key_order,
+)
 from copurchase.sources.entries import entry_bags
 from copurchase.sources.order_log import read_log_lines
 from copurchase.sources.result_files import read_result_folder, write_result_folder
 from copurchase.sources.tables import table
+from tests.compare import duck_rows
 
 
 def test_result_folder_round_trip(spark, sf001, scratch):
@@ -85,3 +94,23 @@ def test_parse_folder_matches_table(spark, odd, scratch):
     got = parse_order_log_folder(spark, f"{scratch}/staging").withColumn("file", F.regexp_replace("file", r"/part-.*$", ""))
     want = parse_order_log(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_result_lines_follow_the_key_order(spark, sf001, scratch):
+    lines = [tuple(r) for r in stripes_job_key_order(spark, sf001, f"{scratch}/counts").collect()]
+    writable = [r for r in duck_rows(STRIPES_JOB_SQL, sf001) if all(i and not any(c.isspace() for c in i) for i in r[:2])]
+    assert sorted(r[2:] for r in lines) == sorted(writable)
+    by_place = sorted(lines)
+    for before, line in zip(by_place, by_place[1:]):
+        if before[0] == line[0]:
+            assert line[1] == before[1] + 1 and line[2:4] > before[2:4]
+        else:
+            assert line[1] == 1
+    with pytest.raises(FileExistsError):
+        stripes_job_key_order(spark, sf001, f"{scratch}/counts")
+
+
+def test_clean_log_reads_back_under_its_old_names(spark, odd, scratch):
+    kept = clean_order_log(spark, odd, f"{scratch}/log")
+    back = read_log_lines(spark, f"{scratch}/log")
+    assert sorted((r["file"], r["value"]) for r in back.collect()) == sorted((r["file"], r["value"]) for r in kept.collect())

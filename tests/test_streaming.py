@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from copurchase.operators.cooccurrence import PAIRS
 from copurchase.sources import storage
+from copurchase.streaming import days, state
 from copurchase.streaming.counts import ResumableLogCounts, entry_stream_totals, start_entry_count_stream, start_log_count_stream
 from copurchase.streaming.state import CountStore
 
@@ -59,9 +60,38 @@ def test_entry_stream_revises_counts_for_late_lines(spark, scratch):
 
     _run_stream(
         spark, f"{scratch}/src2", chunks, ENTRY_SCHEMA,
-        lambda s: start_entry_count_stream(s, f"{scratch}/days", f"{scratch}/c2", lateness_days=2),
+        lambda s: days.start_daily_count_stream(s, f"{scratch}/days", f"{scratch}/c2", lateness_days=2),
     )
-    days = entry_stream_totals(spark, f"{scratch}/days", windowed=True)
-    assert {(str(r["day"]), r["item_a"], r["item_b"]): r["cnt"] for r in days.collect()} == {("2026-03-01", "a", "b"): 4}
-    late = spark.read.parquet(f"{scratch}/days/late").select("entry_id").collect()
-    assert [r["entry_id"] for r in late] == [5]
+    want = {("2026-03-01", "a", "b"): 4}
+    assert by_day(days.daily_counts(spark, f"{scratch}/days")) == want
+    assert by_day(days.final_counts(spark, f"{scratch}/days")) == want
+    assert [r["entry_id"] for r in days.late_lines(spark, f"{scratch}/days").collect()] == [5]
+
+
+def by_day(df):
+    return {(str(r["day"]), r["item_a"], r["item_b"]): r["cnt"] for r in df.collect()}
+
+
+def test_final_days_are_no_longer_read(spark, scratch):
+    """An order on each of eight days, its second line loaded two days later."""
+    t, day = dt.datetime(2026, 3, 1, 10), dt.timedelta(days=1)
+    lines = [(10 * d + k, d, k, item, t + d * day, t + (d + 2 * k) * day) for d in range(8) for k, item in enumerate("ab")]
+    lines.sort(key=lambda row: row[5])
+    chunks = [lines[i : i + 4] for i in range(0, 16, 4)]
+    _run_stream(spark, f"{scratch}/src", chunks, ENTRY_SCHEMA, lambda s: days.start_daily_count_stream(s, f"{scratch}/days", f"{scratch}/c"))
+    progress = days.read_progress(spark, f"{scratch}/days")
+    assert 0 not in progress.last_days and {r["order_id"] for r in days.open_lines(spark, f"{scratch}/days", progress).collect()} == {7}
+    assert by_day(days.final_counts(spark, f"{scratch}/days")) == {(f"2026-03-0{d + 1}", "a", "b"): 2 for d in range(7)}
+    assert by_day(days.daily_counts(spark, f"{scratch}/days")) == {(f"2026-03-0{d + 1}", "a", "b"): 2 for d in range(8)}
+
+
+def test_versions_hold_their_own_batch_and_merge_in_tiers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "FANOUT", 2)
+    store = CountStore(spark, scratch)
+    for version in range(1, 8):
+        delta = spark.createDataFrame([("a", "b", 1), ("a", f"x{version}", version), ("a", "unchanged", 0)], "item_a string, item_b string, cnt long")
+        store.commit(version, delta, spark.createDataFrame([(f"f{version}",)], "mark string"))
+    assert store.parts() == [7, 6, 4]
+    assert spark.read.parquet(f"{scratch}/v=000000000007").count() == 3
+    assert totals(store.totals()) == {("a", "b"): 7} | {("a", f"x{v}"): v for v in range(1, 8)}
+    assert sorted(r["mark"] for r in store.marks().collect()) == [f"f{v}" for v in range(1, 8)]
