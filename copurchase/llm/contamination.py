@@ -51,13 +51,14 @@ def _unit_hashes() -> np.ndarray:
     return byte_spans(np.frombuffer("".join(UNITS).encode(), np.uint8)).hashes(np.append(0, ends[:-1]), ends)
 
 
-def template(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The template words of many texts: hash, hash of the value behind a
-    placeholder (0: an ordinary word), and the text's number.
+def slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(FILTER_SLOTS)).astype(np.int64)
 
-    Words are letters and digits; case and punctuation don't count. Digits, with
-    points or commas between them, are one number. A name is a word with a
-    capital first and a small letter next that starts no sentence."""
+
+def word_places(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of many texts start and end, and their texts' bytes with two
+    more. Words are letters and digits; digits with points or commas between them
+    are one number."""
     data = np.concatenate([text, np.zeros(2, np.uint8)])
     inside = _WORD[data]
     joint = np.flatnonzero(((data[1:-1] == 46) | (data[1:-1] == 44)) & _DIGIT[data[:-2]] & _DIGIT[data[2:]]) + 1
@@ -67,7 +68,17 @@ def template(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     edge[at] = True
     before = np.concatenate([[False], inside[:-1]])
     starts = np.flatnonzero(inside & (edge[:-1] | ~before))
-    ends = np.flatnonzero(inside[:-1] & (edge[1:-1] | ~inside[1:])) + 1
+    return starts, np.flatnonzero(inside[:-1] & (edge[1:-1] | ~inside[1:])) + 1, data
+
+
+def template(text: np.ndarray, at: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The template words of many texts: hash, hash of the value behind a
+    placeholder (0: an ordinary word), and the text's number.
+
+    Case and punctuation don't count. A name is a word with a capital first and a
+    small letter next. One that starts a sentence is a name unless its slot in
+    ``ordinary`` says that it is also written small."""
+    starts, ends, data = word_places(text, at)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     value = byte_spans(_LOWER[text]).hashes(starts, ends)
@@ -78,12 +89,28 @@ def template(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     follows = np.concatenate([[0], ends[:-1]])
     opens = (stops[starts] > stops[follows]) | np.concatenate([[True], owner[1:] != owner[:-1]])
     second = data[starts + 1]
-    name = _UPPER[data[starts]] & (((second >= 97) & (second < 123)) | (second >= 128)) & ~opens
+    name = _UPPER[data[starts]] & (((second >= 97) & (second < 123)) | (second >= 128)) & ~(opens & ordinary[slot(value)])
     kind = np.select([number, unit, name], [1, 2, 3], 0)
     return np.where(kind > 0, _PLACEHOLDER[kind], value), np.where(kind > 0, value, np.uint64(0)), owner
 
 
-def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
+def ordinary_words(texts: DataFrame) -> np.ndarray:
+    """The hash slots of all words that the texts hold in small letters."""
+
+    def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _ in text_parts(batches):
+            text, at = text_bytes(part)
+            starts, ends, data = word_places(text, at)
+            low = ~(_UPPER | _DIGIT)[data[starts]]
+            if low.any():
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(slot(byte_spans(_LOWER[text]).hashes(starts[low], ends[low]))))], ["slot"])
+
+    known = np.zeros(FILTER_SLOTS, bool)
+    known[[row.slot for row in texts.select("text").mapInArrow(small, "slot long").distinct().collect()]] = True  # FILTER_SLOTS numbers at most
+    return known
+
+
+def template_windows(texts: DataFrame, key: str, ordinary: np.ndarray, only: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
     """Windows of each text's template: the text's key and hash, the window's hash,
     its place, its number of words, how many the text has, and the values in its
     placeholders.
@@ -95,7 +122,7 @@ def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None,
     slots that are wanted."""
 
     def wanted(hashes: np.ndarray) -> np.ndarray:
-        return np.ones(len(hashes), bool) if only is None else only[(hashes % np.uint64(FILTER_SLOTS)).astype(np.int64)]
+        return np.ones(len(hashes), bool) if only is None else only[slot(hashes)]
 
     def whole(word: np.ndarray, value: np.ndarray, owner: np.ndarray, first: np.ndarray, served: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int | np.ndarray]]:
         """Hashes, first words and sizes of the windows that cover values."""
@@ -112,7 +139,7 @@ def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None,
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in text_parts(batches):
-            word, value, owner = template(*text_bytes(part))
+            word, value, owner = template(*text_bytes(part), ordinary)
             n = max(0, len(word) - WINDOW + 1)
             total, plain = np.zeros(n, np.uint64), np.zeros(n, np.int8)
             for place in range(WINDOW):
@@ -203,18 +230,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.5)
     placeholders hold the item's own values) and the first and last word. Values
     are compared within a passage, so a document may hold an item several times,
     each time with others. Items too short for a window, or made mostly of values,
-    are found as exact copies only. Texts without words, null ones included, match
+    are found as exact copies only. A word that opens a sentence is taken for a name
+    unless the benchmark also writes it small. Texts without words, null ones included, match
     nothing; repeated rows give one result. If either table is empty, so is the
     result."""
     use_small_batches(docs.sparkSession)
-    items = template_windows(benchmark, "item_id")
+    ordinary = ordinary_words(benchmark)
+    items = template_windows(benchmark, "item_id", ordinary)
     slots = items.select(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("slot")).distinct().collect()  # FILTER_SLOTS numbers at most
     only = np.zeros(FILTER_SLOTS, bool)
     only[[row.slot for row in slots]] = True
     sizes = [row.size for row in items.filter("windows = 1 and size(values) = 0").select("size").distinct().collect()]
     items = items.groupBy("item_id", "hash").agg(F.max("windows").alias("n"), F.max("size").alias("words"), F.collect_set(F.struct("place", "values")).alias("own"))
     kinds = items.groupBy("item_id").agg(F.count("*").alias("kinds"), F.max("n").alias("n"), F.max("words").alias("words"))
-    found = template_windows(docs, "doc_id", only, sizes).join(items.drop("n", "words").join(kinds, "item_id"), "hash")
+    found = template_windows(docs, "doc_id", ordinary, only, sizes).join(items.drop("n", "words").join(kinds, "item_id"), "hash")
     matches = found.groupBy("doc_id", "item_id").agg(
         F.max("kinds").alias("kinds"),
         F.max("n").alias("n"),
