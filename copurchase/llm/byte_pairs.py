@@ -41,16 +41,24 @@ SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
 MARK = 0xF8
 
 
+def character_blocks(first: int) -> Iterator[list[int]]:
+    """All characters from ``first`` on but surrogates, a few thousand at a time: a
+    tokenizer's library takes some hundred bytes for each character of a text."""
+    for start in range(first, 0x110000, 1 << 14):
+        if block := [c for c in range(start, min(start + (1 << 14), 0x110000)) if not 0xD800 <= c < 0xE000]:
+            yield block
+
+
 def character_classes(split: Callable[[str], list], keeps_space: bool) -> np.ndarray:
     """How a tokenizer's own splitter sees each character: as white space, letter,
     number or other. It keeps runs of one class together, so a text of all
     characters in order shows where the class changes."""
-    known = [c for c in range(33, 0x110000) if not 0xD800 <= c < 0xE000]
     classes = np.full(0x110000, SPACE, np.uint8)
-    for _, (start, end) in split("".join(map(chr, known))):
-        one = chr(known[start])
-        kinds = [kind for kind, sample in ((LETTER, "a"), (OTHER, "!"), (NUMBER, "1")) if len(split(sample + one)) == 1]
-        classes[known[start] : known[end - 1] + 1] = kinds[0] if kinds else SPACE if keeps_space else NUMBER
+    for known in character_blocks(33):
+        for _, (start, end) in split("".join(map(chr, known))):
+            one = chr(known[start])
+            kinds = [kind for kind, sample in ((LETTER, "a"), (OTHER, "!"), (NUMBER, "1")) if len(split(sample + one)) == 1]
+            classes[known[start] : known[end - 1] + 1] = kinds[0] if kinds else SPACE if keeps_space else NUMBER
     for c in range(33):
         classes[c] = OTHER if len(split("!" + chr(c))) == 1 and split("!" + chr(c))[0][1][1] == 2 else SPACE
     return classes
@@ -58,8 +66,11 @@ def character_classes(split: Callable[[str], list], keeps_space: bool) -> np.nda
 
 def newer_forms(normalize: Callable[[str], str]) -> dict[int, str]:
     """What a tokenizer's library makes of characters that Python doesn't know yet."""
-    unknown = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
-    return {ord(c): form for c, form in zip(unknown, normalize("|".join(unknown)).split("|")) if c != form}
+    forms = {}
+    for block in character_blocks(0):
+        unknown = [chr(c) for c in block if unicodedata.category(chr(c)) == "Cn"]
+        forms |= {ord(c): form for c, form in zip(unknown, normalize("|".join(unknown)).split("|")) if c != form}
+    return forms
 
 
 class BytePairs:
