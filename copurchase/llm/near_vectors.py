@@ -1,36 +1,39 @@
 """Exact join of near-equal embedding vectors, by a pigeonhole over subspaces.
 
 Two unit vectors with a cosine of t or more are at a squared distance of at most
-2 - 2 t. A rotation spreads it evenly, and the coordinates are split into blocks
-with budgets in proportion. At least one block keeps within its own budget, so a
-range join of each block finds every pair. Blocks are joined on a grid of two of
-their coordinates; full cells are cut into chunks, so that each task compares two
-bounded matrices. A pair is verified in full where its first block finds it."""
+2 - 2 t. A rotation spreads it evenly, and the coordinates are split into subspaces
+with budgets in proportion. At least one subspace keeps within its own budget, so a
+range join of each finds every pair, and only those pairs are verified in full.
+
+Equal vectors are compared once and counted as often as they occur. The others are
+packed into blocks of bounded size, which are written once. Tasks read the two blocks
+that they compare from there, so what is written grows with the number of vectors,
+while the comparisons grow with its square."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm.components import connected_components, spanning, stored
+from copurchase.llm.components import connected_components, stored
 from copurchase.sources.tables import table
 
 #: Subspaces that vectors are split into, at most.
-BLOCKS = 4
-
-#: Vectors on each side of a task's comparison, and rows compared at a time.
-CHUNK = 2048
-ROWS = 256
+SUBSPACES = 2
 
-#: Half of a cell's neighbours; the other half visit it in turn.
-NEIGHBOURS = ((0, 0), (1, 0), (-1, 1), (0, 1), (1, 1))
+#: Bytes of vectors in a block, and its rows that are compared at a time.
+BLOCK_BYTES = 1 << 21
+ROWS = 128
 
-CELLS = "size int, block int, x int, y int, home boolean, vec_id long, vector binary"
+VECTOR_NAMES = ["vec_id", "size", "content", "vector"]
+BLOCK_NAMES = ["size", "first", "ids", "copies", "vectors"]
 
 
 @lru_cache(maxsize=8)
@@ -39,101 +42,152 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
 
 
-def blocks(size: int, budget: float) -> list[tuple[slice, float]]:
-    """The coordinates of each block and its share of the squared distance."""
-    edges = np.linspace(0, size, min(BLOCKS, max(1, size // 2)) + 1).astype(int)
-    return [(slice(a, b), budget * (b - a) / size + 1e-9) for a, b in zip(edges[:-1], edges[1:])]
+def subspaces(size: int, budget: float) -> list[tuple[slice, float]]:
+    """The coordinates of each subspace and its share of the squared distance."""
+    edges = np.linspace(0, size, min(SUBSPACES, size) + 1).astype(int)
+    return [(slice(a, b), budget * (b - a) / size) for a, b in zip(edges[:-1], edges[1:])]
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors.astype(np.float64)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def usable(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and values of the vectors that can link, by length."""
+    column = batch.column("embedding")
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    values = column.flatten()
+    kind = np.float32 if pa.types.is_float32(values.type) else np.float64
+    values = values.cast(pa.from_numpy_dtype(kind)).to_numpy(zero_copy_only=False)  # nulls become NaN
+    starts = np.cumsum(lengths) - lengths
+    for size in np.unique(lengths[lengths > 0]).tolist():
+        places = np.flatnonzero(lengths == size)
+        rows = values[starts[places][:, None] + np.arange(size)]
+        with np.errstate(over="ignore"):
+            norms = np.sqrt((rows.astype(np.float64) ** 2).sum(axis=1))
+        good = np.isfinite(norms) & (norms > 0)
+        yield places[good], rows[good]
 
 
-def placed(vectors: DataFrame, budget: float) -> DataFrame:
-    """Each usable vector in the cells of its blocks, at home and as a visitor."""
+def readable(vectors: DataFrame) -> DataFrame:
+    """Each vector as bytes, with its length and a digest; null if it can't link."""
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = np.ones(batch.num_rows, bool)
+            for places, rows in usable(batch):
+                rest[places] = False
+                data = [row.tobytes() for row in rows]
+                digests = [blake2b(d, digest_size=16).digest() for d in data]
+                sizes = np.full(len(places), rows.shape[1], np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("vec_id").take(pa.array(places)), pa.array(sizes), pa.array(digests, pa.binary()), pa.array(data, pa.binary())], VECTOR_NAMES
+                )
+            others = batch.column("vec_id").filter(pa.array(rest))
+            yield pa.RecordBatch.from_arrays([others, *[pa.nulls(len(others), t) for t in (pa.int32(), pa.binary(), pa.binary())]], VECTOR_NAMES)
+
+    return vectors.mapInArrow(read, "vec_id long, size int, content binary, vector binary")
+
+
+def packed(vectors: DataFrame) -> DataFrame:
+    """Blocks of vectors of one length, with their ids and numbers of copies."""
+
+    def block(size: int, rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        ids, copies, vectors = zip(*rows)
+        values = [size, ids[0], np.array(ids, np.int64).tobytes(), np.array(copies, np.int64).tobytes(), b"".join(vectors)]
+        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], BLOCK_NAMES)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[tuple[int, int, bytes]]] = {}
         for batch in batches:
-            usable: dict[int, list[tuple[int, np.ndarray]]] = {}
-            for vec_id, values in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()):
-                own = np.array([np.nan] if values is None or None in values else values, np.float64)
-                with np.errstate(over="ignore"):
-                    norm = np.sqrt((own**2).sum())
-                if np.isfinite(norm) and norm > 0:
-                    usable.setdefault(len(own), []).append((vec_id, own))
-            for size, rows in usable.items():
-                ids, own = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
-                turned = unit_rows(own) @ rotation(size)
-                data = pa.array([v.tobytes() for v in own], pa.binary())
-                for block, (columns, share) in enumerate(blocks(size, budget)):
-                    grid = np.floor(turned[:, columns][:, :2] / np.sqrt(share)).astype(np.int32)
-                    grid = np.column_stack([grid, np.zeros(len(grid), np.int32)])
-                    for dx, dy in NEIGHBOURS:
-                        n = len(ids)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(n, v, np.int32)) for v in (size, block)]
-                            + [pa.array(grid[:, 0] + dx), pa.array(grid[:, 1] + dy), pa.array(np.full(n, (dx, dy) == (0, 0))), pa.array(ids), data],
-                            ["size", "block", "x", "y", "home", "vec_id", "vector"],
-                        )
-
-    return vectors.mapInArrow(cells, CELLS)
-
-
-def link_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
-    """Rows of a, b, n: how many links vector a has in a comparison (b null), and
-    links a, b that connect what the comparison links."""
+            for size, *row in zip(*[batch.column(c).to_pylist() for c in ("size", "vec_id", "copies", "vector")]):
+                rows = waiting.setdefault(size, [])
+                rows.append(tuple(row))
+                if len(rows) * len(row[-1]) >= BLOCK_BYTES:
+                    yield block(size, waiting.pop(size))
+        for size, rows in waiting.items():
+            yield block(size, rows)
+
+    return vectors.mapInArrow(blocks, "size int, first long, ids binary, copies binary, vectors binary")
+
+
+class Side:
+    """The vectors of a block, as they are and rotated for each subspace."""
+
+    def __init__(self, size: int, ids: bytes, copies: bytes, vectors: bytes, budget: float):
+        self.ids, self.copies = np.frombuffer(ids, np.int64), np.frombuffer(copies, np.int64)
+        self.raw = np.frombuffer(vectors, np.float64 if len(vectors) == 8 * size * len(self.ids) else np.float32).reshape(-1, size).astype(np.float64)
+        self.norms = np.sqrt((self.raw**2).sum(axis=1))
+        turned = (self.raw / self.norms[:, None]) @ rotation(size)
+        self.parts = []
+        for columns, _ in subspaces(size, budget):
+            own = turned[:, columns]
+            half, one = (own**2).sum(axis=1, keepdims=True) / 2, np.ones((len(own), 1))
+            # The product of a left and a right row is minus half their squared distance.
+            self.parts.append((np.hstack([own, -half, one]).astype(np.float32), np.hstack([own, one, -half]).astype(np.float32).T.copy()))
+
+
+def linked(left: Side, right: Side, least_cosine: float, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the linked vectors of two blocks, some rows at a time."""
+    size = left.raw.shape[1]
+    slack = (size + 8) * 2.0**-22  # more than the rounding of single precision
+    least = [np.float32(-share / 2 - slack) for _, share in subspaces(size, budget)]
+    for start in range(0, len(left.ids), ROWS):
+        near = None
+        for (rows, _), (_, columns), limit in zip(left.parts, right.parts, least):
+            within = rows[start : start + ROWS] @ columns >= limit
+            near = within if near is None else np.logical_or(near, within, out=near)
+        if near.any():
+            i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            cosines = left.raw[start + i] @ right.raw[j].T / (left.norms[start + i][:, None] * right.norms[j])
+            a, b = np.nonzero((cosines >= least_cosine) & near[np.ix_(i, j)])
+            yield start + i[a], j[b]
+
+
+def merge(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Give all places that links connect the smallest label among them."""
+    while True:
+        apart = labels[i] != labels[j]
+        if not apart.any():
+            return
+        i, j = i[apart], j[apart]
+        a, b = labels[i], labels[j]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels[labels] != labels).any():
+            labels[:] = labels[labels]
+
+
+def link_vectors(blocks: DataFrame, least_cosine: float) -> DataFrame:
+    """Rows of a, b, n for each linked vector of each two blocks: the vector, one that
+    it reaches by links between them, and how many vectors it links with there."""
     budget = 2 - 2 * least_cosine
-    cells = placed(vectors, budget)
-    cell = ["size", "block", "x", "y"]
-    # Unit vectors reach a fixed number of cells, so their sizes are a small table.
-    chunks = cells.groupBy(*cell).agg(
-        F.ceil(F.count_if("home") / CHUNK).cast("int").alias("homes"), F.ceil(F.count_if(~F.col("home")) / CHUNK).cast("int").alias("guests")
-    )
-    rows = cells.join(F.broadcast(chunks.filter("homes > 0")), cell)
-    own = F.pmod(F.xxhash64("vec_id"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("guests"))).cast("int")
-
-    def numbers(n: str):
-        return F.filter(F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1), lambda i: i < F.col(n))
-
-    inner = F.transform(numbers("homes"), lambda i: F.struct(F.least("own", i).alias("a"), F.greatest("own", i).alias("b"), F.lit(True).alias("inner")))
-    outer = F.transform(numbers("guests"), lambda i: F.struct(F.col("own").alias("a"), i.alias("b"), F.lit(False).alias("inner")))
-    visits = F.transform(numbers("homes"), lambda i: F.struct(i.alias("a"), F.col("own").alias("b"), F.lit(False).alias("inner")))
-    tasks = F.when(F.col("home"), F.concat(inner, outer)).otherwise(visits)
-    sent = rows.withColumn("own", own).withColumn("task", F.explode(tasks)).select(*cell, "task.*", "home", "own", "vec_id", "vector")
-
-    def compare(group: pa.Table) -> pa.Table:
-        size, block, a, b, inner = (group.column(c)[0].as_py() for c in ("size", "block", "a", "b", "inner"))
-        ids, chunk, home = (group.column(c).to_numpy() for c in ("vec_id", "own", "home"))
-        raw = np.frombuffer(b"".join(group.column("vector").to_pylist()), np.float64).reshape(-1, size)
-        turned = unit_rows(raw) @ rotation(size)
-        norms = np.sqrt((raw**2).sum(axis=1))
-        left = np.flatnonzero(home & (chunk == a))
-        right = np.flatnonzero(chunk == b if inner else ~home)
-        own = blocks(size, budget)
-        columns, share = own[block]
-        count, links = np.zeros(len(ids), np.int64), []
-        for start in range(0, len(left), ROWS):
-            some = left[start : start + ROWS]
-            x, y = turned[some, columns], turned[right, columns]
-            near = (x**2).sum(1)[:, None] + (y**2).sum(1)[None, :] - 2 * x @ y.T <= share + 1e-9
-            i, j = np.nonzero(near)
-            i, j = some[i], right[j]
-            if inner and a == b:
-                i, j = i[i < j], j[i < j]
-            for k, (first, within) in enumerate(own[: block + 1]):  # the first block that holds a pair has it
-                holds = ((turned[i, first] - turned[j, first]) ** 2).sum(1) <= within
-                i, j = i[holds == (k == block)], j[holds == (k == block)]
-            alike = np.einsum("ij,ij->i", raw[i], raw[j]) / (norms[i] * norms[j]) >= least_cosine
-            i, j = i[alike], j[alike]
-            count += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-            links += spanning(np.column_stack([i, j]), len(ids))
-        links = np.array(spanning(np.array(links, np.int64).reshape(-1, 2), len(ids)), np.int64).reshape(-1, 2)
-        some = np.flatnonzero(count)
-        to = pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(ids[links[:, 1]], pa.int64())])
-        return pa.table([np.concatenate([ids[some], ids[links[:, 0]]]), to, np.concatenate([count[some], np.zeros(len(links), np.int64)])], ["a", "b", "n"])
-
-    return sent.groupBy(*cell, "a", "b", "inner").applyInArrow(compare, "a long, b long, n long")
+    left, right = (blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in BLOCK_NAMES]) for side in "lr")
+    # Each two blocks meet once, half of them in either order, so that tasks get equal shares.
+    odd = F.hash("l_first").bitwiseXOR(F.hash("r_first")).bitwiseAND(F.lit(1)) == 1
+    once = (F.col("l_first") == F.col("r_first")) | ((F.col("l_first") < F.col("r_first")) == odd)
+    pairs = left.join(right.hint("shuffle_replicate_nl"), (F.col("l_size") == F.col("r_size")) & once)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, side = None, None
+        for batch in batches:
+            for row in range(batch.num_rows):
+                size, first, other = (batch.column(c)[row].as_py() for c in ("l_size", "l_first", "r_first"))
+                one, two = ([batch.column(f"{s}_{c}")[row].as_py() for c in BLOCK_NAMES[2:]] for s in "lr")
+                if key != first:
+                    key, side = first, Side(size, *one, budget)
+                same = first == other
+                guest = side if same else Side(size, *two, budget)
+                n, ids = len(side.ids), side.ids if same else np.concatenate([side.ids, guest.ids])
+                count, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+                for i, j in linked(side, guest, least_cosine, budget):
+                    if same:
+                        i, j = i[i < j], j[i < j]
+                    at = j if same else j + n
+                    np.add.at(count, i, guest.copies[j])
+                    np.add.at(count, at, side.copies[i])
+                    merge(labels, i, at)
+                some = np.flatnonzero(count)
+                if len(some):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[labels[some]]), pa.array(count[some])], ["a", "b", "n"])
+
+    return pairs.mapInArrow(compare, "a long, b long, n long")
 
 
 def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
@@ -145,13 +199,23 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     that vector). Vectors that are null, empty or zero, or hold nulls or values
     that are not finite, link with nothing, nor do vectors of different lengths.
     A repeated vec_id counts once. An empty table gives an empty result."""
-    own = vectors.select(F.col("vec_id").cast("long"), "embedding").dropDuplicates(["vec_id"])
-    found = stored(link_vectors(own, least_cosine))
-    counts = found.filter("n > 0").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
-    groups = connected_components(found.filter("b is not null").select("a", "b")).toDF("vec_id", "component")
-    joined = own.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return joined.select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    given = readable(vectors.select(F.col("vec_id").cast("long"), "embedding"))
+    own = stored(given.groupBy("vec_id").agg(F.min("content").alias("content")))
+    groups = own.filter("content is not null").groupBy("content").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    members = stored(
+        own.join(groups.filter("copies > 1"), "content", "left").select(
+            "vec_id", "content", F.coalesce("first", "vec_id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies")
+        )
+    )
+    firsts = members.filter("vec_id = first and content is not null").select("vec_id", "content", "copies")
+    blocks = stored(packed(given.join(firsts, ["vec_id", "content"]).dropDuplicates(["vec_id"])))
+    found = stored(link_vectors(blocks, least_cosine).groupBy("a", "b").agg(F.sum("n").alias("n")))
+    counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
+    components = connected_components(found.select("a", "b")).toDF("first", "component")
+    joined = members.join(counts, "first", "left").join(components, "first", "left")
+    component = F.coalesce("component", "first")
+    links = F.coalesce("n", F.lit(0)) + F.col("copies") - 1
+    return joined.select("vec_id", links.alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
 def embedding_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from copurchase.llm import near_vectors as near_vectors_module
 from copurchase.llm.languages import MARKUP
 from copurchase.llm.near_copies import near_copies
 from copurchase.llm.near_vectors import near_vectors
@@ -36,3 +37,20 @@ def test_a_pair_at_the_edge_of_a_block_counts_once(spark):
         rows = [(1, [1.0, 0.0]), (2, [x, (1 - x * x) ** 0.5])]
         got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
         assert {r.n_links for r in got} in ({0}, {1})
+
+
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    vectors = [[1.0, 0.0, 0.0], [0.99, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    rows = [(i, vectors[i % 2 if i < 3000 else 2 + i % 2]) for i in range(4000)]
+    stored_rows, stored = [], near_vectors_module.stored
+
+    def count(df):
+        out = stored(df)
+        if "vectors" in df.columns:
+            stored_rows.append(out.select(F.sum(F.octet_length("ids") / 8)).first()[0])
+        return out
+
+    monkeypatch.setattr(near_vectors_module, "stored", count)
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).groupBy("component_id", "n_links").count().collect()
+    assert stored_rows == [4]
+    assert {tuple(r) for r in got} == {(0, 2999, 3000), (3000, 499, 500), (3001, 499, 500)}
