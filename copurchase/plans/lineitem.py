@@ -79,15 +79,18 @@ def next_order_advice(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> D
     order after one that holds it: ``item, rank, other, cnt``.
 
     A customer's orders are numbered over range partitions, so one who places
-    very many of them doesn't fill a task."""
-    items = stored(lineitem_lines(table(spark, tables_dir, "lineitem")).where("basket_id IS NOT NULL").distinct(), "order-items")
+    very many of them doesn't fill a task. Pairs are counted by part key, which
+    takes half the memory of two names; only their counts get names."""
+    lines = table(spark, tables_dir, "lineitem").select(F.col("l_orderkey").alias("basket_id"), F.col("l_partkey").alias("part"))
+    items = stored(lines.dropna().distinct(), "order-items")
     orders = table(spark, tables_dir, "orders").select(F.col("o_orderkey").alias("basket_id"), "o_custkey", "o_orderdate")
     orders = orders.dropna().distinct().join(items, "basket_id", "left_semi")
     placed = numbered(orders, ["o_orderdate", "basket_id"], within=["o_custkey"], name="place")
     after = placed.select("o_custkey", (F.col("place") - 1).alias("place"), F.col("basket_id").alias("next_id"))
     follows = placed.join(after, ["o_custkey", "place"]).select("basket_id", "next_id")
-    bought = follows.join(items, "basket_id").join(items.select(F.col("basket_id").alias("next_id"), F.col("item").alias("other")), "next_id")
-    counts = bought.where("item != other").groupBy("item", "other").agg(F.count("*").alias("cnt"))
+    bought = follows.join(items, "basket_id").join(items.select(F.col("basket_id").alias("next_id"), F.col("part").alias("next_part")), "next_id")
+    counts = bought.where("part != next_part").groupBy("part", "next_part").agg(F.count("*").alias("cnt"))
+    counts = counts.select(item_from_key("item", F.col("part")).alias("item"), item_from_key("item", F.col("next_part")).alias("other"), "cnt")
     return rank_top(counts, k, [F.desc("cnt"), "other"], partition=["item"]).select("item", "rank", "other", "cnt")
 
 
