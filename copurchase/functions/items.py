@@ -23,7 +23,7 @@ def bag_of(items: Column) -> Column:
     """Bag of an item array with repeats: distinct items with their counts,
     sorted. Only rows that hold an item more than once count repeats, at a cost
     of (items x distinct items)."""
-    distinct = F.array_sort(F.array_distinct(items))
+    distinct = F.sort_array(F.array_distinct(items))
     once = F.transform(distinct, lambda d: F.struct(d.alias("item"), F.lit(1).cast("bigint").alias("m")))
     counted = F.transform(
         distinct,
