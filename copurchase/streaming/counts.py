@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from copurchase.operators.cooccurrence import PAIRS, pair_counts, pairs_holding
+from copurchase.operators.cooccurrence import PAIRS, expand_pairs, pair_counts, pairs_holding
 from copurchase.sources import storage
 from copurchase.sources.entries import bags_from_multiplicities, item_multiplicities
 from copurchase.sources.order_log import log_bags
@@ -48,7 +48,7 @@ class ResumableLogCounts:
         new_files = fresh.select("file").distinct()
         if new_files.isEmpty():
             return False
-        delta = pair_counts(log_bags(fresh, "line_no"), (self.rule,))
+        delta = expand_pairs(log_bags(fresh, "line_no"), (), (self.rule,))
         self.store.commit((self.store.latest() or 0) + 1, delta, new_files.select(F.col("file").alias("mark")))
         return True
 
@@ -71,7 +71,7 @@ def start_log_count_stream(
     def fold(batch: DataFrame, batch_id: int) -> None:
         store = CountStore(spark, state_folder)
         if (store.latest() or 0) <= batch_id:
-            _commit_batch(store, batch_id, pair_counts(log_bags(batch, "line_no"), (rule,)))
+            _commit_batch(store, batch_id, expand_pairs(log_bags(batch, "line_no"), (), (rule,)))
 
     writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

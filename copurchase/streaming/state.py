@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from copurchase.operators.cooccurrence import sum_by
 from copurchase.sources import storage
 
 VERSION_PREFIX = "v="
@@ -84,7 +85,7 @@ class CountStore:
         return self.spark.read.option("basePath", self.folder).schema(self.schema).parquet(*map(self._version_dir, versions))
 
     def _sums(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+        return sum_by(rows, self.keys)
 
     def totals(self) -> DataFrame:
         """The counts of all versions together: keys and ``cnt``."""
@@ -96,11 +97,14 @@ class CountStore:
 
     def commit(self, version: int, delta: DataFrame, marks: DataFrame) -> None:
         """Add ``delta`` (keys, ``cnt``) and ``marks`` as ``version`` in one job.
-        Pairs whose change is zero are left out."""
-        earlier = self._rows(self.parts(version, version - versions_in(version)))
-        counts = delta.select(*self.keys, F.col("cnt").cast("bigint"))
-        counts = counts.unionByName(earlier.where(F.col("kind") == "total").select(*self.keys, "cnt"))
-        counts = self._sums(counts).where(F.col("cnt") != 0)
-        marks = marks.select(F.col("mark").cast("string")).unionByName(earlier.where(F.col("kind") == "mark").select("mark"))
+        Keys may repeat in ``delta``; the version sums them. Pairs whose change is
+        zero are left out."""
+        counts, marks = self._sums(delta), marks.select(F.col("mark").cast("string"))
+        merged = self.parts(version, version - versions_in(version))
+        if merged:
+            earlier = self._rows(merged)
+            counts = self._sums(counts.unionByName(earlier.where(F.col("kind") == "total").select(*self.keys, "cnt")))
+            marks = marks.unionByName(earlier.where(F.col("kind") == "mark").select("mark"))
+        counts = counts.where(F.col("cnt") != 0)
         rows = counts.withColumn("kind", F.lit("total")).unionByName(marks.withColumn("kind", F.lit("mark")), allowMissingColumns=True)
         rows.write.mode("overwrite").partitionBy("kind").parquet(self._version_dir(version))

@@ -47,6 +47,20 @@ def test_log_stream_restarts_without_double_counting(spark, scratch):
     assert totals(CountStore(spark, f"{scratch}/state").totals()) == {("a", "b"): 6, ("b", "c"): 2}
 
 
+def test_log_stream_sums_a_batch_once(spark, scratch, monkeypatch):
+    plans, commit = [], CountStore.commit
+
+    def watched(store, version, delta, marks):
+        plans.append(delta._jdf.queryExecution().executedPlan().toString())
+        commit(store, version, delta, marks)
+
+    monkeypatch.setattr(CountStore, "commit", watched)
+    chunks = [[("f1", 1, "1|a|b"), ("f1", 2, "2|a|b|c")]]
+    _run_stream(spark, f"{scratch}/src", chunks, LOG_SCHEMA, lambda s: start_log_count_stream(s, f"{scratch}/state", f"{scratch}/ckpt"))
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+    assert totals(CountStore(spark, f"{scratch}/state").totals()) == {("a", "b"): 4, ("a", "c"): 2, ("b", "c"): 2}
+
+
 def test_entry_stream_revises_counts_for_late_lines(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10)
     day = dt.timedelta(days=1)
