@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from copurchase.operators.cooccurrence import PAIRS, expand_pairs
+from copurchase.operators.cooccurrence import PAIRS, expand_pairs, sum_by
 from copurchase.sources import storage
 
 DAY_MICROS = 86_400_000_000
@@ -56,10 +56,14 @@ def open_lines(spark: SparkSession, state_folder: str, progress: Progress) -> Da
 
 
 def count_days(lines: DataFrame) -> DataFrame:
-    """Pairs counts of each day's orders: ``day, item_a, item_b, cnt``."""
+    """Pairs counts of each day's orders: ``day, item_a, item_b, cnt``.
+
+    Orders are dealt by ranges of days, so that a task meets the pairs of a few
+    days only and sums most of their repeats before the shuffle."""
     items = lines.groupBy("day", "order_id", "item").agg(F.count("*").alias("m"))
-    bags = items.groupBy("day", "order_id").agg(F.array_sort(F.collect_list(F.struct("item", "m"))).alias("bag"))
-    return expand_pairs(bags, ["day"], (PAIRS,)).groupBy("day", "item_a", "item_b").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    items = items.repartitionByRange("day", "order_id")
+    bags = items.groupBy("day", "order_id").agg(F.sort_array(F.collect_list(F.struct("item", "m"))).alias("bag"))
+    return sum_by(expand_pairs(bags, ["day"], (PAIRS,)), ["day", "item_a", "item_b"])
 
 
 def start_daily_count_stream(

@@ -61,6 +61,13 @@ def test_log_stream_sums_a_batch_once(spark, scratch, monkeypatch):
     assert totals(CountStore(spark, f"{scratch}/state").totals()) == {("a", "b"): 4, ("a", "c"): 2, ("b", "c"): 2}
 
 
+def test_daily_counts_deal_orders_by_ranges_of_days(spark):
+    lines = spark.createDataFrame([(1, 7, "a", 3), (2, 7, "b", 3), (3, 7, "b", 4), (4, 8, "a", 4), (5, 8, "b", 4), (6, 8, "b", 4)], "entry_id long, order_id long, item string, day int")
+    counted = days.count_days(lines)
+    assert "rangepartitioning(day" in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [(3, "a", "b", 2), (4, "a", "b", 4)]
+
+
 def test_entry_stream_revises_counts_for_late_lines(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10)
     day = dt.timedelta(days=1)
