@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from copurchase.operators.cooccurrence import PAIRS, expand_pairs, pair_counts, pairs_holding
+from copurchase.operators.cooccurrence import PAIRS, PAIRS_CHANGE, expand_pairs, pairs_holding
+from copurchase.operators.joins import MAX_BROADCAST_ROWS
+from copurchase.operators.tasks import tasks_for
 from copurchase.sources import storage
-from copurchase.sources.entries import bags_from_multiplicities, item_multiplicities
+from copurchase.sources.entries import bags_from_multiplicities, lines_of_baskets_holding
 from copurchase.sources.order_log import log_bags
 from copurchase.streaming.state import CountStore
 
@@ -78,17 +80,31 @@ def start_log_count_stream(
     return writer.start()
 
 
-def _entry_delta(seen: DataFrame, fresh: DataFrame, item: str | None) -> DataFrame:
-    """Change of the Pairs counts when ``fresh`` lines join the orders of ``seen``:
-    counts over the affected orders' new bags minus those over their old bags."""
-    affected = fresh.select("order_id").distinct()
-    old = seen.join(affected, "order_id", "left_semi")
+def unseen_entries(lines: DataFrame, seen: DataFrame, tasks: int) -> DataFrame:
+    """The ``lines`` whose ``entry_id`` is not in ``seen``, each entry once."""
+    once = lines.repartition(tasks, "entry_id").dropDuplicates(["entry_id"])
+    return once.join(seen.select("entry_id").repartition(tasks, "entry_id"), "entry_id", "left_anti")
 
-    def counts(lines: DataFrame) -> DataFrame:
-        bags = bags_from_multiplicities(item_multiplicities(lines, "order_id"), "order_id")
-        return pair_counts(bags) if item is None else pairs_holding(bags, item)
 
-    return counts(old.unionByName(fresh)).unionByName(counts(old).withColumn("cnt", -F.col("cnt")))
+def _entry_delta(seen: DataFrame, fresh: DataFrame, item: str | None) -> DataFrame:
+    """Change of the Pairs counts when ``fresh`` lines join the orders of ``seen``.
+
+    Both are gathered once, into bags that say how often an order holds an item
+    now and how often it did before. Orders without a fresh line change nothing;
+    their lines are left out early if the fresh ones are few enough to be sent to
+    every task. With ``item`` only the orders holding it are gathered. Pairs may
+    repeat in the result."""
+    tasks = tasks_for(seen, fresh)
+    if item is None and fresh.count() <= MAX_BROADCAST_ROWS:
+        seen = seen.join(F.broadcast(fresh.select("order_id").distinct()), "order_id", "left_semi")
+    lines = seen.select("order_id", "item", F.lit(1).alias("was")).unionByName(fresh.select("order_id", "item", F.lit(0).alias("was")))
+    if item is not None:
+        lines = lines_of_baskets_holding(lines, "order_id", item)
+    times = F.struct(F.count("*").alias("now"), F.sum("was").alias("was"))
+    held = lines.repartition(tasks, "order_id").groupBy("order_id", "item").agg(times.alias("m"))
+    bags = bags_from_multiplicities(held, "order_id").where(F.exists("bag", lambda s: s["m"]["now"] > s["m"]["was"]))
+    changes = expand_pairs(bags, (), (PAIRS_CHANGE,)) if item is None else pairs_holding(bags, item, (PAIRS_CHANGE,))
+    return changes.where(F.col("cnt") != 0)
 
 
 def start_entry_count_stream(
@@ -108,12 +124,11 @@ def start_entry_count_stream(
         store = CountStore(spark, f"{state_folder}/totals")
         if (store.latest() or 0) > batch_id:
             return
-        usable = batch.where(F.col("order_id").isNotNull() & F.col("item").isNotNull()).dropDuplicates(["entry_id"])
-        usable = usable.select("entry_id", "order_id", "item")
+        usable = batch.where(F.col("order_id").isNotNull() & F.col("item").isNotNull()).select("entry_id", "order_id", "item")
         earlier = [n for n in storage.list_names(spark, root) if n.startswith("batch=") and int(n[6:]) < batch_id]
         seen = spark.read.schema(usable.schema).parquet(*[f"{root}/{n}" for n in earlier]) if earlier else spark.createDataFrame([], usable.schema)
         written = f"{root}/batch={batch_id}"
-        usable.join(seen.select("entry_id"), "entry_id", "left_anti").write.mode("overwrite").parquet(written)
+        unseen_entries(usable, seen, tasks_for(batch, seen)).write.mode("overwrite").parquet(written)
         _commit_batch(store, batch_id, _entry_delta(seen, spark.read.schema(usable.schema).parquet(written), item))
 
     writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)

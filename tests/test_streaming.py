@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
+from copurchase.operators import tasks
 from copurchase.operators.cooccurrence import PAIRS
 from copurchase.sources import storage
 from copurchase.streaming import days, state
@@ -89,6 +91,27 @@ def test_entry_stream_revises_counts_for_late_lines(spark, scratch):
     assert [r["entry_id"] for r in days.late_lines(spark, f"{scratch}/days").collect()] == [5]
 
 
+def test_entry_stream_deals_lines_to_as_many_tasks_as_they_need(spark, scratch, monkeypatch):
+    plans, commit = [], CountStore.commit
+
+    def watched(store, version, delta, marks):
+        plans.append(re.sub(r"#\d+L?", "", delta._jdf.queryExecution().executedPlan().toString()))
+        commit(store, version, delta, marks)
+
+    monkeypatch.setattr(CountStore, "commit", watched)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 2)
+    t = dt.datetime(2026, 3, 1, 10)
+    n = 2 * spark.sparkContext.defaultParallelism + 2
+    chunks = [[(2 * k + i, k, i, item, t, t) for k in range(n) for i, item in enumerate(("item42", "x"))]]
+    for item in (None, "item42"):
+        _run_stream(
+            spark, f"{scratch}/src-{item}", chunks, ENTRY_SCHEMA,
+            lambda s: start_entry_count_stream(s, f"{scratch}/{item}", f"{scratch}/c-{item}", item=item),
+        )
+        assert f"hashpartitioning(order_id, {n})" in plans[-1]
+        assert totals(entry_stream_totals(spark, f"{scratch}/{item}")) == {("item42", "x"): 2 * n}
+
+
 def by_day(df):
     return {(str(r["day"]), r["item_a"], r["item_b"]): r["cnt"] for r in df.collect()}
 
