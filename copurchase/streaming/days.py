@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from copurchase.operators.cooccurrence import PAIRS, expand_pairs, sum_by
+from copurchase.operators.tasks import tasks_for
 from copurchase.sources import storage
 
 DAY_MICROS = 86_400_000_000
@@ -60,8 +61,8 @@ def count_days(lines: DataFrame) -> DataFrame:
 
     Orders are dealt by ranges of days, so that a task meets the pairs of a few
     days only and sums most of their repeats before the shuffle."""
-    items = lines.groupBy("day", "order_id", "item").agg(F.count("*").alias("m"))
-    items = items.repartitionByRange("day", "order_id")
+    dealt = lines.repartitionByRange(tasks_for(lines), "day", "order_id")
+    items = dealt.groupBy("day", "order_id", "item").agg(F.count("*").alias("m"))
     bags = items.groupBy("day", "order_id").agg(F.sort_array(F.collect_list(F.struct("item", "m"))).alias("bag"))
     return sum_by(expand_pairs(bags, ["day"], (PAIRS,)), ["day", "item_a", "item_b"])
 
@@ -82,20 +83,23 @@ def start_daily_count_stream(
         if before.batch >= batch_id:
             return
         day = F.floor(F.unix_micros("ordered_at") / DAY_MICROS).cast("int")
-        usable = batch.where("order_id IS NOT NULL AND item IS NOT NULL").dropDuplicates(["entry_id"]).withColumn("day", day)
+        seen = open_lines(spark, state_folder, before).select("entry_id")
+        tasks = tasks_for(batch, seen)
+        usable = batch.where("order_id IS NOT NULL AND item IS NOT NULL").repartition(tasks, "entry_id")
+        usable = usable.dropDuplicates(["entry_id"]).withColumn("day", day)
         allowed = (F.col("day") + 1 + lateness_days).cast("bigint") * DAY_MICROS
         on_time = (F.unix_micros("loaded_at") <= allowed) & (F.col("day") >= before.first_open)
         late = usable.where(~on_time).select("entry_id", "order_id", "item", "ordered_at", "loaded_at")
         late.write.mode("overwrite").parquet(f"{state_folder}/late/batch={batch_id}")
 
         fresh = usable.where(on_time).select("entry_id", "order_id", "item", "day")
-        fresh = fresh.join(open_lines(spark, state_folder, before).select("entry_id"), "entry_id", "left_anti")
+        fresh = fresh.join(seen.repartition(tasks, "entry_id"), "entry_id", "left_anti")
         written = f"{state_folder}/lines/batch={batch_id}"
         fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(written)
 
         last_day = spark.read.schema(LINES).parquet(written).agg(F.max("day")).first()[0]
-        seen = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-        first_open = before.first_open if seen is None else max(before.first_open, -(-seen // DAY_MICROS) - 1 - lateness_days)
+        loaded = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        first_open = before.first_open if loaded is None else max(before.first_open, -(-loaded // DAY_MICROS) - 1 - lateness_days)
         last_days = before.last_days | ({} if last_day is None else {batch_id: last_day})
         closing = open_lines(spark, state_folder, before._replace(last_days=last_days)).where(F.col("day") < first_open)
         count_days(closing).write.mode("overwrite").parquet(f"{state_folder}/final/batch={batch_id}")

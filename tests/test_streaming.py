@@ -70,6 +70,15 @@ def test_daily_counts_deal_orders_by_ranges_of_days(spark):
     assert sorted(map(tuple, counted.collect())) == [(3, "a", "b", 2), (4, "a", "b", 4)]
 
 
+def test_daily_counts_use_as_many_tasks_as_lines_need(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 2)
+    n = 2 * spark.sparkContext.defaultParallelism + 2
+    lines = spark.createDataFrame([(k, item, 3) for k in range(n) for item in "ab"], "order_id long, item string, day int")
+    counted = days.count_days(lines)
+    assert re.search(rf"rangepartitioning\(day.*, {n}\)", counted._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(row) for row in counted.collect()] == [(3, "a", "b", 2 * n)]
+
+
 def test_entry_stream_revises_counts_for_late_lines(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10)
     day = dt.timedelta(days=1)
